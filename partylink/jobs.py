@@ -16,6 +16,7 @@ from partylink.operators import expand
 from partylink.functions.text import numeric_id
 from partylink.operators.expand import LEFT, RIGHT, with_ids
 from partylink.plans import dates as date_plans
+from partylink.plans import duplicates, reports, reviews, updates
 from partylink.plans import organizations as orgs
 from partylink.plans import persons
 from partylink.sources.tables import read_table
@@ -130,3 +131,265 @@ def person_date_compatible_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def match_persons(spark: SparkSession, root: str) -> DataFrame:
     return persons.match_persons(_left(spark, root), _right(spark, root))
+
+
+# ------------------------------------------------------- match job reports
+
+def _org_matches(spark: SparkSession, root: str) -> DataFrame:
+    return orgs.match_organizations(_left(spark, root), _right(spark, root))
+
+
+def _person_matches(spark: SparkSession, root: str) -> DataFrame:
+    return persons.match_persons(_left(spark, root), _right(spark, root))
+
+
+def _org_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``uk_id, ofac_id`` of organisation candidates."""
+    return orgs.candidate_rows(_left(spark, root), _right(spark, root)).select("uk_id", "ofac_id").distinct()
+
+
+def _person_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``uk_id, ofac_id`` of person candidates."""
+    return persons.candidate_rows(_left(spark, root), _right(spark, root)).select("uk_id", "ofac_id").distinct()
+
+
+def _person_dated_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ``uk_id, ofac_id`` of person candidates that pass the birth-date test."""
+    left, right = _left(spark, root), _right(spark, root)
+    return persons.date_pairs(
+        _person_pairs(spark, root), date_plans.left_birth_date_intervals(left),
+        date_plans.right_birth_date_intervals(right),
+    ).select("uk_id", "ofac_id").distinct()
+
+
+def match_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.match_counts(_org_matches(spark, root), _person_matches(spark, root))
+
+
+def matches_by_name_distance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.matches_by_name_distance(_org_matches(spark, root), _person_matches(spark, root))
+
+
+def organization_conflicts_by_left(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflicts_by_left(_org_matches(spark, root))
+
+
+def organization_conflicts_by_right(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflicts_by_right(_org_matches(spark, root))
+
+
+def person_conflicts_by_left(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflicts_by_left(_person_matches(spark, root))
+
+
+def person_conflicts_by_right(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflicts_by_right(_person_matches(spark, root))
+
+
+def ambiguous_right_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ambiguous_right_candidates(_org_pairs(spark, root), _person_dated_pairs(spark, root))
+
+
+def conflict_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflict_drilldown(_org_matches(spark, root), _person_matches(spark, root),
+                                      _right(spark, root))
+
+
+def organization_matches_missing_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.organization_matches_missing_country(_org_matches(spark, root))
+
+
+def matches_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.matches_by_country(_org_matches(spark, root))
+
+
+def unmatched_right_parties(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unmatched_right_parties(_right(spark, root), _org_matches(spark, root),
+                                           _person_matches(spark, root))
+
+
+def unmatched_left_parties(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unmatched_left_parties(_left(spark, root), _org_matches(spark, root),
+                                          _person_matches(spark, root))
+
+
+def mutual_best_matches(spark: SparkSession, root: str) -> DataFrame:
+    left, right = _left(spark, root), _right(spark, root)
+    org_scored = orgs.with_scores(orgs.candidate_rows(left, right))
+    org_chosen = orgs.best_matches(org_scored)
+    org_keep = reports.mutual_best(org_scored, org_chosen, orgs.SCORE_COLUMNS)
+    person_scored = persons.scored_matches(left, right)
+    person_chosen = persons.best_matches(person_scored)
+    person_keep = reports.mutual_best(
+        person_scored, person_chosen, ["name_distance", "dob_distance", "neg_pob", "neg_nat", "uk_min_dob"])
+    cols = ["uk_id", "ofac_id", "name_distance"]
+    return reports.tag(org_keep.select(*cols), reports.ORGANIZATIONS).unionByName(
+        reports.tag(person_keep.select(*cols), reports.PERSONS))
+
+
+def id_number_links(spark: SparkSession, root: str) -> DataFrame:
+    return reports.id_number_links(expand.party_id_numbers(_left(spark, root)),
+                                   expand.party_id_numbers(_right(spark, root)))
+
+
+def matches_with_shared_id_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.matches_with_shared_id_numbers(
+        _org_matches(spark, root), _person_matches(spark, root), id_number_links(spark, root))
+
+
+# ----------------------------------------------------------- list profiles
+
+def common_name_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return reports.common_name_tokens(_both(spark, root))
+
+
+def country_party_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.country_party_counts(_both(spark, root))
+
+
+def party_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.party_type_counts(_both(spark, root))
+
+
+def party_completeness_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.party_completeness_profile(_both(spark, root))
+
+
+def approx_distinct_names_per_country(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_names_per_country(_both(spark, root))
+
+
+def hot_country_name_pairs(spark: SparkSession, root: str, country: str = "meridia") -> DataFrame:
+    """The organisation name join restricted to parties with an address in one country."""
+    target = country.strip(" ").lower()
+    rows = orgs.candidate_rows(reports.hot_country_filter(_left(spark, root), target),
+                               reports.hot_country_filter(_right(spark, root), target))
+    return rows.where((F.col("uk_address_country") == target) & (F.col("ofac_address_country") == target)).select(
+        "uk_id", "ofac_id", "uk_name", "ofac_name", "name_distance").distinct()
+
+
+def approximate_name_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Name pairs within two edits from the reduced probe set: fewer keys, a few distance-2 pairs missed."""
+    from partylink.operators.similarity import edit_distance_pairs
+
+    lnames = expand.party_names(_left(spark, root))
+    rnames = expand.party_names(_right(spark, root))
+    return edit_distance_pairs(lnames, rnames, "alias_value", "alias_value", exact=False).select(
+        F.col("left_name").alias("uk_name"), F.col("right_name").alias("ofac_name"),
+        F.col("distance").alias("name_distance"),
+    )
+
+
+# ------------------------------------------------------------------ reviews
+
+def _reviews(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "match_reviews")
+
+
+def latest_review_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.latest_review_verdicts(_reviews(spark, root))
+
+
+def reviewer_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.reviewer_disagreements(_reviews(spark, root))
+
+
+def lookup_reviewed_parties(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.lookup_reviewed_parties(_left(spark, root), _right(spark, root), _reviews(spark, root))
+
+
+def match_precision_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.match_precision_by_distance(_org_matches(spark, root), _person_matches(spark, root),
+                                               latest_review_verdicts(spark, root))
+
+
+def matcher_review_confusion(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.matcher_review_confusion(
+        _left(spark, root), _right(spark, root), latest_review_verdicts(spark, root),
+        _org_matches(spark, root), _org_pairs(spark, root),
+        _person_matches(spark, root), _person_pairs(spark, root))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_queue(_org_matches(spark, root), _person_matches(spark, root),
+                                latest_review_verdicts(spark, root))
+
+
+# ------------------------------------------------------------- change feed
+
+def distinct_list_updates(spark: SparkSession, root: str) -> DataFrame:
+    return updates.distinct_list_updates(read_table(spark, root, "list_updates")).select(
+        "update_id", "party_id", "change", "published_at", "received_at")
+
+
+def _clean_updates(spark: SparkSession, root: str) -> DataFrame:
+    return updates.distinct_list_updates(read_table(spark, root, "list_updates"))
+
+
+def late_list_updates(spark: SparkSession, root: str, allowance_seconds: int = 7 * 86400) -> DataFrame:
+    return updates.late_list_updates(_clean_updates(spark, root), allowance_seconds)
+
+
+def party_change_history(spark: SparkSession, root: str) -> DataFrame:
+    return updates.party_change_history(_clean_updates(spark, root))
+
+
+def _current_records(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return updates.apply_updates(read_table(spark, root, "right_parties"), _clean_updates(spark, root), as_of)
+
+
+def current_right_list(spark: SparkSession, root: str) -> DataFrame:
+    return _current_records(spark, root).select("id", "type", "name", "updated_at")
+
+
+def right_list_as_of(spark: SparkSession, root: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    return _current_records(spark, root, as_of).select("id", "type", "name", "updated_at")
+
+
+def list_changes_summary(spark: SparkSession, root: str) -> DataFrame:
+    return updates.list_changes_summary(read_table(spark, root, "right_parties"), _current_records(spark, root))
+
+
+def _matches_on(spark: SparkSession, root: str, right: DataFrame) -> DataFrame:
+    left = _left(spark, root)
+    o = orgs.match_organizations(left, right).select("uk_id", "ofac_id", "name_distance")
+    p = persons.match_persons(left, right).select("uk_id", "ofac_id", "name_distance")
+    return reports.tag(o, reports.ORGANIZATIONS).unionByName(reports.tag(p, reports.PERSONS))
+
+
+def matches_on_current_list(spark: SparkSession, root: str) -> DataFrame:
+    return _matches_on(spark, root, with_ids(_current_records(spark, root), RIGHT))
+
+
+def match_changes_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    old = _matches_on(spark, root, _right(spark, root))
+    new = matches_on_current_list(spark, root)
+    return updates.match_changes(old, new)
+
+
+# --------------------------------------------------------------- duplicates
+
+def right_list_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    right = _right(spark, root)
+    return duplicates.within_list_duplicates(right, date_plans.right_birth_date_intervals(right))
+
+
+def left_list_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    left = _left(spark, root)
+    return duplicates.within_list_duplicates(left, date_plans.left_birth_date_intervals(left))
+
+
+def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.duplicate_groups(right_list_duplicates(spark, root))
+
+
+def cross_list_clusters(spark: SparkSession, root: str) -> DataFrame:
+    matches = _org_matches(spark, root).select("uk_id", "ofac_id").unionByName(
+        _person_matches(spark, root).select("uk_id", "ofac_id"))
+    return duplicates.cross_list_clusters(matches, left_list_duplicates(spark, root),
+                                          right_list_duplicates(spark, root))
+
+
+def consolidated_party_records(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.consolidated_party_records(
+        cross_list_clusters(spark, root), _left(spark, root), _right(spark, root))
