@@ -132,10 +132,11 @@ def birth_date_strings(parties: DataFrame) -> DataFrame:
     )
 
 
-_ID_NUMBER_FIELDS = [
-    norm(F.col("_n.value")).alias("id_number_value"),
-    norm(F.col("_n.comment")).alias("id_number_comment"),
-]
+def _id_number_fields() -> list[Column]:
+    return [
+        norm(F.col("_n.value")).alias("id_number_value"),
+        norm(F.col("_n.comment")).alias("id_number_comment"),
+    ]
 
 
 def flat_organizations(parties: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def flat_organizations(parties: DataFrame) -> DataFrame:
             norm("name").alias("name"),
             F.col("_a.alias_value"),
             F.col("_a.alias_type"),
-            *_ID_NUMBER_FIELDS,
+            *_id_number_fields(),
             norm("position").alias("position"),
             norm(F.col("_d.country")).alias("address_country"),
             norm(F.col("_d.value")).alias("address_value"),
@@ -182,7 +183,7 @@ def flat_persons(parties: DataFrame) -> DataFrame:
             norm("name").alias("name"),
             F.col("_a.alias_value"),
             F.col("_a.alias_type"),
-            *_ID_NUMBER_FIELDS,
+            *_id_number_fields(),
             norm("position").alias("position"),
             norm("place_of_birth").alias("place_of_birth"),
             norm(F.col("_c")).alias("nationality"),
