@@ -19,6 +19,7 @@ from partylink.plans import dates as date_plans
 from partylink.plans import duplicates, reports, reviews, updates
 from partylink.plans import organizations as orgs
 from partylink.plans import persons
+from partylink.sources import jsonl
 from partylink.sources.tables import read_table
 
 
@@ -393,3 +394,14 @@ def cross_list_clusters(spark: SparkSession, root: str) -> DataFrame:
 def consolidated_party_records(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.consolidated_party_records(
         cross_list_clusters(spark, root), _left(spark, root), _right(spark, root))
+
+
+# --------------------------------------------------------- delivered lines
+
+def load_list_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered JSON line, validated against the declared schema of its list."""
+    return jsonl.load_list_lines(read_table(spark, root, "raw_list_lines"))
+
+
+def line_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return jsonl.line_file_summary(jsonl.validate_lines(read_table(spark, root, "raw_list_lines")))

@@ -27,6 +27,11 @@ DEFAULT_THRESHOLD = 2
 DEFAULT_HOT_KEY_ROWS = 20000
 
 
+def shuffle_width(spark) -> int:
+    """Number of partitions for CPU-heavy shuffles: the session's shuffle setting."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _bounds(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     start = F.floor(length * i / parts).cast("int")
     end = F.floor(length * (i + 1) / parts).cast("int")
@@ -136,9 +141,15 @@ def edit_distance_pairs(
         .drop("salts")
     )
 
+    # Verifying candidates is CPU work on few bytes, so size the join by the
+    # configured shuffle width rather than by bytes: an explicit partition
+    # count is kept by adaptive execution, and both sides share it, so the
+    # join reads them without another exchange.
+    width = shuffle_width(left.sparkSession)
+    lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(width, *key, "salt")
+    rkeys = rkeys.withColumnRenamed("name", "right_name").repartition(width, *key, "salt")
     pairs = (
-        lkeys.withColumnRenamed("name", "left_name")
-        .join(rkeys.withColumnRenamed("name", "right_name"), key + ["salt"])
+        lkeys.join(rkeys, key + ["salt"])
         .select("left_name", "right_name")
         .withColumn("distance", F.levenshtein("left_name", "right_name", threshold))
         .where(F.col("distance") >= 0)

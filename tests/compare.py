@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-import os
 
 import duckdb
 
 TABLES = ["left_parties", "right_parties", "list_updates", "match_reviews", "raw_list_lines"]
-SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "partylink", "plans", "sql")
 
 
 def duck(root: str, sql: str):
@@ -22,8 +20,9 @@ def duck(root: str, sql: str):
 
 
 def read_sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
-        return fh.read()
+    from partylink.plans import sql
+
+    return sql.load(name)
 
 
 def _norm(v):

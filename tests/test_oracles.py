@@ -1,14 +1,12 @@
 """Each query with reference SQL must return exactly the SQL's rows on the sf0.01 tables."""
 
-import glob
-import os
-
 import pytest
 
 from partylink import jobs
-from tests.compare import SQL_DIR, assert_same, duck, read_sql
+from partylink.plans import sql
+from tests.compare import assert_same, duck, read_sql
 
-NAMES = sorted(os.path.splitext(os.path.basename(p))[0] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+NAMES = sql.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
