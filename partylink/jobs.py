@@ -405,3 +405,19 @@ def load_list_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def line_file_summary(spark: SparkSession, root: str) -> DataFrame:
     return jsonl.line_file_summary(jsonl.validate_lines(read_table(spark, root, "raw_list_lines")))
+
+
+# ------------------------------------------------------------------ models
+
+def learned_match_probability(spark: SparkSession, root: str) -> DataFrame:
+    from partylink.plans import learning
+
+    return learning.learned_match_probability(
+        _left(spark, root), _right(spark, root), id_number_links(spark, root), latest_review_verdicts(spark, root))
+
+
+def unsupervised_match_weights(spark: SparkSession, root: str) -> DataFrame:
+    from partylink.plans import learning
+
+    features = learning.pair_features(_left(spark, root), _right(spark, root), id_number_links(spark, root))
+    return learning.unsupervised_match_weights(spark, features)
