@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from partylink.functions.text import col_of
 
-# English month abbreviations, January to December, as they appear in right-list dates.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 # Padding of a circa date by precision: days for a day, months for a month or a year.
 CIRCA_DAY_DAYS = 15
 CIRCA_MONTH_MONTHS = 2
@@ -70,31 +67,20 @@ def left_interval(dob: Column | str) -> Column:
     )
 
 
-def _month_number(abbrev: Column) -> Column:
-    """Two-digit month number of an abbreviation, or null when it is not one."""
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), abbrev)
-    return F.when(pos > 0, F.lpad(pos.cast("string"), 2, "0"))
-
-
-_DAY = r"^([0-9]{2}) ([a-z]{3}) ([0-9]{4})$"
-_MONTH = r"^([a-z]{3}) ([0-9]{4})$"
+_DAY = r"^[0-9]{2} [a-z]{3} [0-9]{4}$"
+_MONTH = r"^[a-z]{3} [0-9]{4}$"
 _YEAR = r"([0-9]{4})$"
 
 
 def _parse_part(part: Column) -> Column:
-    """The three readings of one part of a right date: ``struct(day, month, year)``."""
-    day = F.when(
-        part.rlike(_DAY),
-        _iso_date(F.regexp_extract(part, _DAY, 3), _month_number(F.regexp_extract(part, _DAY, 2)),
-                  F.regexp_extract(part, _DAY, 1)),
-    )
-    month = F.when(
-        part.rlike(_MONTH),
-        _iso_date(F.regexp_extract(part, _MONTH, 2), _month_number(F.regexp_extract(part, _MONTH, 1)),
-                  F.lit("01")),
-    )
-    year_text = F.regexp_extract(part, _YEAR, 1)
-    year = F.when(year_text != "", _iso_date(year_text, F.lit("01"), F.lit("01")))
+    """The three readings of one part of a right date: ``struct(day, month, year)``.
+
+    Month abbreviations are read by Spark's date parser (English, any case);
+    the shape guards keep it from reading one-digit days or longer years.
+    """
+    day = F.when(part.rlike(_DAY), F.try_to_date(part, "dd MMM yyyy"))
+    month = F.when(part.rlike(_MONTH), F.try_to_date(F.concat(F.lit("01 "), part), "dd MMM yyyy"))
+    year = F.try_to_date(F.regexp_extract(part, _YEAR, 1), "yyyy")
     return F.struct(day.alias("day"), month.alias("month"), year.alias("year"))
 
 

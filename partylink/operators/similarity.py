@@ -99,14 +99,43 @@ def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = Tr
     ).select("name", "L", "i", F.col("name").substr(F.col("pos") + 1, F.col("b") - F.col("a")).alias("seg"))
 
 
+def _salt_hot_keys(rkeys: DataFrame, lkeys: DataFrame, key: list[str], hot_key_rows: int):
+    """Spread keys held by more than ``hot_key_rows`` right names over several salts.
+
+    A hot key's right names are split by a hash of the name into
+    ``ceil(count / hot_key_rows)`` salts and its left probes are repeated
+    once per salt, so each task verifies at most ``hot_key_rows`` right
+    names per left probe.  The hot-key table has at most
+    ``right keys / hot_key_rows`` rows.
+    """
+    hot = (
+        rkeys.groupBy(*key).count()
+        .where(F.col("count") > hot_key_rows)
+        .select(*key, F.ceil(F.col("count") / hot_key_rows).cast("int").alias("salts"))
+    )
+    rkeys = (
+        rkeys.join(hot, key, "left")
+        .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
+                    .otherwise(F.pmod(F.xxhash64("name"), F.col("salts")).cast("int")))
+        .drop("salts")
+    )
+    lkeys = (
+        lkeys.join(hot, key, "left")
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
+        .drop("salts")
+    )
+    return rkeys, lkeys
+
+
 def edit_distance_pairs(
     left: DataFrame,
     right: DataFrame,
     left_col: str = "name",
     right_col: str = "name",
     threshold: int = DEFAULT_THRESHOLD,
-    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     exact: bool = True,
+    self_join: bool = False,
 ) -> DataFrame:
     """All distinct pairs of a left and a right string within ``threshold`` edits.
 
@@ -114,44 +143,43 @@ def edit_distance_pairs(
     empty string pairs with every string of up to ``threshold`` characters.
     Distances count Unicode characters.  With ``exact=False`` fewer probes
     are tried and a few distance-``threshold`` pairs may be missed; pairs
-    returned are always correct.
+    returned are always correct.  With ``self_join=True`` the two inputs
+    hold the same names, so each unordered pair is verified once and
+    returned in both orientations.
     """
-    lnames = left.select(F.col(left_col).alias("n")).where(F.col("n").isNotNull()).distinct()
-    rnames = right.select(F.col(right_col).alias("n")).where(F.col("n").isNotNull()).distinct()
+    # De-duplicate names over an explicit hash partitioning: the aggregation
+    # reuses it, and key generation then runs at the full shuffle width.
+    width = shuffle_width(left.sparkSession)
+    lnames = (left.select(F.col(left_col).alias("n")).where(F.col("n").isNotNull())
+              .repartition(width, "n").distinct())
+    rnames = (right.select(F.col(right_col).alias("n")).where(F.col("n").isNotNull())
+              .repartition(width, "n").distinct())
 
     rkeys = right_segment_keys(rnames, "n", threshold)
     lkeys = left_probe_keys(lnames, "n", threshold, exact)
     key = ["L", "i", "seg"]
 
-    # Split hot keys: count right names per key, salt the hot ones.
-    hot = (
-        rkeys.groupBy(*key).count()
-        .where(F.col("count") > hot_key_rows)
-        .select(*key, F.ceil(F.col("count") / hot_key_rows).cast("int").alias("salts"))
-    )
-    rkeys = (
-        rkeys.join(hot, key, "left")
-        .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
-                    .otherwise(F.pmod(F.xxhash64("name"), F.col("salts")).cast("int")))
-        .drop("salts")
-    )
-    lkeys = (
-        lkeys.join(hot, key, "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
-        .drop("salts")
-    )
+    if hot_key_rows:
+        rkeys, lkeys = _salt_hot_keys(rkeys, lkeys, key, hot_key_rows)
+    else:
+        rkeys, lkeys = rkeys.withColumn("salt", F.lit(0)), lkeys.withColumn("salt", F.lit(0))
 
     # Verifying candidates is CPU work on few bytes, so size the join by the
     # configured shuffle width rather than by bytes: an explicit partition
     # count is kept by adaptive execution, and both sides share it, so the
     # join reads them without another exchange.
-    width = shuffle_width(left.sparkSession)
     lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(width, *key, "salt")
     rkeys = rkeys.withColumnRenamed("name", "right_name").repartition(width, *key, "salt")
+    pairs = lkeys.join(rkeys, key + ["salt"]).select("left_name", "right_name")
+    if self_join:
+        pairs = pairs.where(F.col("left_name") <= F.col("right_name"))
     pairs = (
-        lkeys.join(rkeys, key + ["salt"])
-        .select("left_name", "right_name")
-        .withColumn("distance", F.levenshtein("left_name", "right_name", threshold))
+        pairs.withColumn("distance", F.levenshtein("left_name", "right_name", threshold))
         .where(F.col("distance") >= 0)
+        .distinct()
     )
-    return pairs.distinct()
+    if self_join:
+        swapped = pairs.where(F.col("left_name") < F.col("right_name")).select(
+            F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"), "distance")
+        pairs = pairs.unionByName(swapped)
+    return pairs

@@ -71,6 +71,11 @@ def test_thresholds_zero_to_three(spark):
         assert joined(spark, words, words, t=t) == brute(words, words, t)
 
 
+def test_self_join_returns_both_orientations(spark):
+    words = [""] + ["".join(p) for n in range(1, 5) for p in itertools.product("abc", repeat=n)]
+    assert joined(spark, words, words, self_join=True) == brute(words, words, 2)
+
+
 def test_approximate_returns_only_true_pairs(spark):
     words = [""] + ["".join(p) for n in range(1, 5) for p in itertools.product("ab", repeat=n)]
     exact = brute(words, words, 2)
