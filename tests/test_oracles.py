@@ -1,5 +1,7 @@
 """Each query with reference SQL must return exactly the SQL's rows on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from partylink import jobs
@@ -10,6 +12,8 @@ NAMES = sql.names()
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, root, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, folder, name):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     cols, rows = duck(root, read_sql(name))
-    assert_same(getattr(jobs, name)(spark, root), cols, rows, name)
+    assert_same(getattr(jobs, name)(spark, root), cols, rows, f"{name} on {folder}")
