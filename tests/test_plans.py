@@ -73,7 +73,9 @@ def test_approx_distinct_names_accuracy(spark, root):
              .select("list", "country", F.explode("n").alias("a"))
              .where(F.col("a.alias_value").isNotNull())
              .groupBy("list", "country").agg(F.countDistinct("a.alias_value").alias("exact")))
-    joined = exact.join(est, ["list", "country"], "full").collect()
+    cond = [exact["list"] == est["list"], exact["country"].eqNullSafe(est["country"])]
+    joined = exact.join(est, cond, "full").select("exact", "distinct_names").collect()
+    assert len(joined) == est.count()
     for r in joined:
         assert r.exact is not None and r.distinct_names is not None
         if r.exact >= 1000:
