@@ -30,6 +30,7 @@ FEATURES = [
 ]
 # Share of labelled pairs kept out of training, chosen by a hash of the pair.
 HOLDOUT_BUCKETS = 5
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def pair_features(left: DataFrame, right: DataFrame, links: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def fit_and_score(features: DataFrame, training: DataFrame) -> DataFrame:
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
-                               elasticNetParam=0.0, maxIter=100, standardization=True),
+                               elasticNetParam=0.0, maxIter=50, standardization=True),
         ])
         model = pipeline.fit(train)
         scored = model.transform(features.where(F.col("job") == job)).select(
@@ -105,7 +106,11 @@ def learned_match_probability(left: DataFrame, right: DataFrame, links: DataFram
     give the same probabilities.
     """
     features = pair_features(left, right, links).persist()
-    train = labelled(features, latest).where(~F.col("holdout")).persist()
+    train = labelled(features, latest).where(~F.col("holdout"))
+    # Verdicts are made by analysts, so there are few of them: each
+    # optimiser round is one small job, and its cost is per partition.
+    rows = train.count()
+    train = train.coalesce(max(1, min(train.rdd.getNumPartitions(), rows // TRAIN_ROWS_PER_PARTITION))).persist()
     return fit_and_score(features, train)
 
 
