@@ -99,32 +99,92 @@ def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = Tr
     ).select("name", "L", "i", F.col("name").substr(F.col("pos") + 1, F.col("b") - F.col("a")).alias("seg"))
 
 
-def _salt_hot_keys(rkeys: DataFrame, lkeys: DataFrame, key: list[str], hot_key_rows: int):
-    """Spread keys held by more than ``hot_key_rows`` right names over several salts.
+KEY = ["L", "i", "seg"]
+
+
+def _hot_keys(rkeys: DataFrame, key: list[str], hot_key_rows: int) -> DataFrame:
+    """Keys held by more than ``hot_key_rows`` right names, with their number of salts.
 
     A hot key's right names are split by a hash of the name into
     ``ceil(count / hot_key_rows)`` salts and its left probes are repeated
     once per salt, so each task verifies at most ``hot_key_rows`` right
-    names per left probe.  The hot-key table has at most
-    ``right keys / hot_key_rows`` rows.
+    names per left probe.  The table has at most ``right keys / hot_key_rows``
+    rows.
     """
-    hot = (
+    return (
         rkeys.groupBy(*key).count()
         .where(F.col("count") > hot_key_rows)
         .select(*key, F.ceil(F.col("count") / hot_key_rows).cast("int").alias("salts"))
     )
-    rkeys = (
-        rkeys.join(hot, key, "left")
+
+
+def _salt_right(rkeys: DataFrame, hot: DataFrame) -> DataFrame:
+    return (
+        rkeys.join(hot, KEY, "left")
         .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
                     .otherwise(F.pmod(F.xxhash64("name"), F.col("salts")).cast("int")))
         .drop("salts")
     )
-    lkeys = (
-        lkeys.join(hot, key, "left")
+
+
+def _salt_left(lkeys: DataFrame, hot: DataFrame) -> DataFrame:
+    return (
+        lkeys.join(hot, KEY, "left")
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
         .drop("salts")
     )
-    return rkeys, lkeys
+
+
+class SegmentIndex:
+    """Segment keys of one name set, hash-partitioned by key, for probing again and again.
+
+    Building it once and persisting it lets a stream of small name sets
+    (new list entries, say) be matched against a large static list without
+    recomputing the large side's keys for every micro-batch.
+    """
+
+    def __init__(self, names: DataFrame, col: str = "name", threshold: int = DEFAULT_THRESHOLD,
+                 hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, width: int | None = None):
+        self.threshold = threshold
+        self.width = width or shuffle_width(names.sparkSession)
+        distinct = (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
+                    .repartition(self.width, "n").distinct())
+        keys = right_segment_keys(distinct, "n", threshold)
+        if hot_key_rows:
+            self.hot = _hot_keys(keys, KEY, hot_key_rows)
+            keys = _salt_right(keys, self.hot)
+        else:
+            self.hot = None
+            keys = keys.withColumn("salt", F.lit(0))
+        self.keys = keys.withColumnRenamed("name", "right_name").repartition(self.width, *KEY, "salt")
+
+    def persist(self) -> SegmentIndex:
+        self.keys = self.keys.persist()
+        if self.hot is not None:
+            self.hot = self.hot.persist()
+        return self
+
+    def probe(self, names: DataFrame, col: str = "name", exact: bool = True,
+              self_join: bool = False) -> DataFrame:
+        """Pairs ``left_name, right_name, distance`` of probing names against the index."""
+        distinct = (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
+                    .repartition(self.width, "n").distinct())
+        lkeys = left_probe_keys(distinct, "n", self.threshold, exact)
+        lkeys = _salt_left(lkeys, self.hot) if self.hot is not None else lkeys.withColumn("salt", F.lit(0))
+        lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(self.width, *KEY, "salt")
+        pairs = lkeys.join(self.keys, KEY + ["salt"]).select("left_name", "right_name")
+        if self_join:
+            pairs = pairs.where(F.col("left_name") <= F.col("right_name"))
+        pairs = (
+            pairs.withColumn("distance", F.levenshtein("left_name", "right_name", self.threshold))
+            .where(F.col("distance") >= 0)
+            .distinct()
+        )
+        if self_join:
+            swapped = pairs.where(F.col("left_name") < F.col("right_name")).select(
+                F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"), "distance")
+            pairs = pairs.unionByName(swapped)
+        return pairs
 
 
 def edit_distance_pairs(
@@ -146,40 +206,11 @@ def edit_distance_pairs(
     returned are always correct.  With ``self_join=True`` the two inputs
     hold the same names, so each unordered pair is verified once and
     returned in both orientations.
+
+    Verifying candidates is CPU work on few bytes, so the join is sized by
+    the configured shuffle width rather than by bytes: an explicit partition
+    count is kept by adaptive execution, and both sides share it, so the
+    join reads them without another exchange.
     """
-    # De-duplicate names over an explicit hash partitioning: the aggregation
-    # reuses it, and key generation then runs at the full shuffle width.
-    width = shuffle_width(left.sparkSession)
-    lnames = (left.select(F.col(left_col).alias("n")).where(F.col("n").isNotNull())
-              .repartition(width, "n").distinct())
-    rnames = (right.select(F.col(right_col).alias("n")).where(F.col("n").isNotNull())
-              .repartition(width, "n").distinct())
-
-    rkeys = right_segment_keys(rnames, "n", threshold)
-    lkeys = left_probe_keys(lnames, "n", threshold, exact)
-    key = ["L", "i", "seg"]
-
-    if hot_key_rows:
-        rkeys, lkeys = _salt_hot_keys(rkeys, lkeys, key, hot_key_rows)
-    else:
-        rkeys, lkeys = rkeys.withColumn("salt", F.lit(0)), lkeys.withColumn("salt", F.lit(0))
-
-    # Verifying candidates is CPU work on few bytes, so size the join by the
-    # configured shuffle width rather than by bytes: an explicit partition
-    # count is kept by adaptive execution, and both sides share it, so the
-    # join reads them without another exchange.
-    lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(width, *key, "salt")
-    rkeys = rkeys.withColumnRenamed("name", "right_name").repartition(width, *key, "salt")
-    pairs = lkeys.join(rkeys, key + ["salt"]).select("left_name", "right_name")
-    if self_join:
-        pairs = pairs.where(F.col("left_name") <= F.col("right_name"))
-    pairs = (
-        pairs.withColumn("distance", F.levenshtein("left_name", "right_name", threshold))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-    if self_join:
-        swapped = pairs.where(F.col("left_name") < F.col("right_name")).select(
-            F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"), "distance")
-        pairs = pairs.unionByName(swapped)
-    return pairs
+    index = SegmentIndex(right, right_col, threshold, hot_key_rows)
+    return index.probe(left, left_col, exact, self_join)

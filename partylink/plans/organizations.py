@@ -53,14 +53,19 @@ def country_gate(threshold: int = DEFAULT_THRESHOLD):
 
 
 def candidate_rows(left: DataFrame, right: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """Candidate rows with their name distance, possibly repeated."""
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, pairs: DataFrame | None = None) -> DataFrame:
+    """Candidate rows with their name distance, possibly repeated.
+
+    ``pairs`` (``uk_name, ofac_name, name_distance``) may be given when the
+    name pairs were found another way, e.g. against a persisted index.
+    """
     lrows = named_rows(left, "uk")
     rrows = named_rows(right, "ofac")
-    pairs = edit_distance_pairs(lrows, rrows, "uk_name", "ofac_name", threshold, hot_key_rows).select(
-        F.col("left_name").alias("uk_name"), F.col("right_name").alias("ofac_name"),
-        F.col("distance").alias("name_distance"),
-    )
+    if pairs is None:
+        pairs = edit_distance_pairs(lrows, rrows, "uk_name", "ofac_name", threshold, hot_key_rows).select(
+            F.col("left_name").alias("uk_name"), F.col("right_name").alias("ofac_name"),
+            F.col("distance").alias("name_distance"),
+        )
     joined = pairs.join(lrows, "uk_name").join(rrows, "ofac_name")
     addr = ["address_country", "address_value", "address_postal_code"]
     return (

@@ -73,3 +73,25 @@ def test_incremental_current_list(spark, root, scratch):
     sj.run_current_list_merge(stream, sink, os.path.join(scratch, "ckpt2")).awaitTermination()
     again = rows(sj.current_list(snapshot, spark.read.parquet(sink)).select("id", "type", "name", "updated_at"))
     assert again == first
+
+
+def test_indexed_screening_equals_plain_candidate_path(spark, root):
+    from partylink.plans import dates as date_plans
+    from partylink.plans import organizations as orgs
+    from partylink.plans import persons
+
+    left = jobs._left(spark, root)
+    notices = jobs._clean_updates(spark, root)
+    records = sj.notice_records(notices)
+    ent = orgs.candidate_rows(left, records).select(F.col("ofac_id").alias("update_id"), "uk_id", "name_distance")
+    rows_p = persons.candidate_rows(left, records)
+    dated = persons.date_pairs(rows_p.select("uk_id", "ofac_id").distinct(),
+                               date_plans.left_birth_date_intervals(left),
+                               date_plans.right_birth_date_intervals(records)).select("uk_id", "ofac_id").distinct()
+    ppl = rows_p.join(dated, ["uk_id", "ofac_id"], "left_semi").select(
+        F.col("ofac_id").alias("update_id"), "uk_id", "name_distance")
+    plain = (ent.unionByName(ppl).where("uk_id IS NOT NULL").groupBy("update_id", "uk_id")
+             .agg(F.min("name_distance").alias("name_distance"))
+             .join(records.select(F.col("id").alias("update_id"), "party_id").distinct(), "update_id")
+             .select("update_id", "party_id", "uk_id", "name_distance"))
+    assert rows(sj.screen_notices(notices, left)) == rows(plain)
