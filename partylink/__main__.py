@@ -2,7 +2,8 @@
 
     python -m partylink ROOT {organizations,persons} OUT [--master local[*]]
 
-Prints the match count and the two conflict reports.
+Each run writes a new run folder below OUT (readers take the newest complete
+one) and prints the match count and the two conflict reports.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="partylink", description=__doc__.splitlines()[0])
     parser.add_argument("root", help="folder holding left_parties.parquet and right_parties.parquet")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("out", help="output folder for the tab-separated matches (replaced)")
+    parser.add_argument("out", help="output folder; each run adds a run folder of tab-separated matches")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master, app_name=f"partylink-{args.job}")
     report = run_matching_job(spark, args.root, args.job, args.out)
-    print(f"{args.job} matches: {report.matches}")
+    print(f"{args.job} matches: {report.matches}, written to {report.folder}")
     print("left ids matched to several right ids:")
     report.conflicts_by_left.orderBy("uk_id").show(50, truncate=False)
     print("right ids matched to several left ids:")

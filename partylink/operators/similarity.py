@@ -38,7 +38,7 @@ def _bounds(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return start, end
 
 
-def probe_shapes(threshold: int, exact: bool = True) -> list[tuple[int, int, int]]:
+def probe_shapes(threshold: int, exact: bool = True, shorter_only: bool = False) -> list[tuple[int, int, int]]:
     """The ``(length difference, segment, shift)`` probes a left name tries.
 
     ``length difference`` is the left length minus the right length.  The
@@ -46,9 +46,11 @@ def probe_shapes(threshold: int, exact: bool = True) -> list[tuple[int, int, int
     ``|difference - d| <= threshold - i``.  The approximate set keeps only
     the unshifted probe of each inner segment, which misses a pair only
     when every segment is edited except an inner one that is also shifted.
+    ``shorter_only`` keeps the probes against right names at least as long
+    as the left name, which is enough when both sides hold the same names.
     """
     shapes = []
-    for dl in range(-threshold, threshold + 1):
+    for dl in range(-threshold, (0 if shorter_only else threshold) + 1):
         for i in range(threshold + 1):
             for d in range(-i, i + 1):
                 if abs(dl - d) > threshold - i:
@@ -75,7 +77,8 @@ def right_segment_keys(names: DataFrame, col: str, threshold: int) -> DataFrame:
     ).select("name", "L", "k.i", "k.seg")
 
 
-def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = True) -> DataFrame:
+def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = True,
+                    shorter_only: bool = False) -> DataFrame:
     """``(name, L, i, seg)``: every substring of a name that may equal a right segment.
 
     The probe shapes are a literal array exploded per name, so the key
@@ -86,7 +89,7 @@ def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = Tr
     parts = threshold + 1
     shapes = F.array(
         *[F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("i"), F.lit(d).alias("d"))
-          for dl, i, d in probe_shapes(threshold, exact)]
+          for dl, i, d in probe_shapes(threshold, exact, shorter_only)]
     )
     probes = names.select(F.col(col).alias("name"), F.length(col).alias("M"), F.explode(shapes).alias("s"))
     probes = probes.select("name", "M", "s.i", "s.d", (F.col("M") - F.col("s.dl")).alias("L"))
@@ -169,19 +172,22 @@ class SegmentIndex:
         """Pairs ``left_name, right_name, distance`` of probing names against the index."""
         distinct = (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
                     .repartition(self.width, "n").distinct())
-        lkeys = left_probe_keys(distinct, "n", self.threshold, exact)
+        lkeys = left_probe_keys(distinct, "n", self.threshold, exact, shorter_only=self_join)
         lkeys = _salt_left(lkeys, self.hot) if self.hot is not None else lkeys.withColumn("salt", F.lit(0))
         lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(self.width, *KEY, "salt")
         pairs = lkeys.join(self.keys, KEY + ["salt"]).select("left_name", "right_name")
         if self_join:
-            pairs = pairs.where(F.col("left_name") <= F.col("right_name"))
+            # Each unordered pair is probed from its shorter name; names of
+            # equal length meet twice, so keep one orientation of those.
+            same = F.length("left_name") == F.length("right_name")
+            pairs = pairs.where(~same | (F.col("left_name") <= F.col("right_name")))
         pairs = (
             pairs.withColumn("distance", F.levenshtein("left_name", "right_name", self.threshold))
             .where(F.col("distance") >= 0)
             .distinct()
         )
         if self_join:
-            swapped = pairs.where(F.col("left_name") < F.col("right_name")).select(
+            swapped = pairs.where(F.col("left_name") != F.col("right_name")).select(
                 F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"), "distance")
             pairs = pairs.unionByName(swapped)
         return pairs
@@ -204,8 +210,8 @@ def edit_distance_pairs(
     Distances count Unicode characters.  With ``exact=False`` fewer probes
     are tried and a few distance-``threshold`` pairs may be missed; pairs
     returned are always correct.  With ``self_join=True`` the two inputs
-    hold the same names, so each unordered pair is verified once and
-    returned in both orientations.
+    hold the same names, so each unordered pair is probed from its shorter
+    name, verified once and returned in both orientations.
 
     Verifying candidates is CPU work on few bytes, so the join is sized by
     the configured shuffle width rather than by bytes: an explicit partition

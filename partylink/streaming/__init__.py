@@ -2,8 +2,7 @@
 
 Every job reads its table as a file stream with a declared schema, keeps
 its progress (and any state) in a checkpoint folder, and writes through an
-idempotent sink: each micro-batch replaces only its own ``batch_id``
-partition, so a micro-batch replayed after a restart overwrites what it
-wrote before instead of adding to it.  Together with the checkpointed
-offsets this gives exactly-once results.
+append-only sink partitioned by ``batch_id``.  A micro-batch replayed after
+a restart repeats exactly the rows it wrote before, and the readers drop
+such repeats, so results are exactly-once without overwriting anything.
 """

@@ -35,12 +35,14 @@ def test_tsv_round_trip_and_rerun(spark, root, scratch):
     report = run_matching_job(spark, root, "organizations", out)
     again = run_matching_job(spark, root, "organizations", out)
     assert report.matches == again.matches > 0
+    assert again.folder != report.folder and os.path.isdir(report.folder)
     assert report.conflicts_by_right.count() == 0
     matches = jobs.match_organizations(spark, root)
     back = read_tsv(spark, out, matches.schema)
     assert back.count() == report.matches
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, matches.collect()), key=str)
-    text = "".join(open(os.path.join(out, f)).read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    text = "".join(open(os.path.join(again.folder, f)).read()
+                   for f in sorted(os.listdir(again.folder)) if f.endswith(".csv"))
     assert text.splitlines()[0].split("\t")[:2] == ["uk_id", "ofac_id"]
 
 

@@ -72,8 +72,10 @@ def test_thresholds_zero_to_three(spark):
 
 
 def test_self_join_returns_both_orientations(spark):
-    words = [""] + ["".join(p) for n in range(1, 5) for p in itertools.product("abc", repeat=n)]
+    words = [""] + ["".join(p) for n in range(1, 6) for p in itertools.product("abc", repeat=n)]
     assert joined(spark, words, words, self_join=True) == brute(words, words, 2)
+    odd = ["rené", "rene", "ré", "a\tb", "ab", "", "x", "xyzzy", "xyzy"]
+    assert joined(spark, odd, odd, self_join=True, hot_key_rows=1) == brute(odd, odd, 2)
 
 
 def test_approximate_returns_only_true_pairs(spark):
