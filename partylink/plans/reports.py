@@ -41,6 +41,19 @@ def matches_by_name_distance(org_matches: DataFrame, person_matches: DataFrame)
         F.count("*").alias("matches"), F.countDistinct("uk_id").alias("distinct_left"))
 
 
+def short_name_matches(org_matches: DataFrame, person_matches: DataFrame, max_length: int = 4) -> DataFrame:
+    """Final matches whose shorter matched name has at most ``max_length`` characters.
+
+    Two edits are half of a four-letter name, so such matches often link
+    unrelated parties; analysts review them before trusting the link.
+    """
+    cols = ["uk_id", "ofac_id", "uk_name", "ofac_name", "name_distance"]
+    both = tag(org_matches.select(*cols), ORGANIZATIONS).unionByName(
+        tag(person_matches.select(*cols), PERSONS))
+    shorter = F.least(F.length("uk_name"), F.length("ofac_name"))
+    return both.where(shorter <= max_length).select("*", shorter.alias("shorter_name_length"))
+
+
 def conflicts_by_left(matches: DataFrame) -> DataFrame:
     """Left ids matched to several right ids (null left ids form one group)."""
     return conflicts(matches, "uk_id", "ofac_id", "dup_count", "dup_ofac_ids")
