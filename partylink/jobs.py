@@ -167,6 +167,10 @@ def match_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.match_counts(_org_matches(spark, root), _person_matches(spark, root))
 
 
+def review_sample_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.review_sample_by_distance(_org_matches(spark, root), _person_matches(spark, root))
+
+
 def short_name_matches(spark: SparkSession, root: str) -> DataFrame:
     return reports.short_name_matches(_org_matches(spark, root), _person_matches(spark, root))
 

@@ -9,7 +9,7 @@ instead of one sort of the whole group in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,3 +23,30 @@ def best_per_group(df: DataFrame, group: list[str], order: list[str], payload: l
     """
     best = df.groupBy(*group).agg(F.min(F.struct(*order, *payload)).alias("_best"))
     return best.select(*group, "_best.*")
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[str], k: int,
+                    buckets: int | None = None, rank_col: str = "rank") -> DataFrame:
+    """The ``k`` smallest rows of each group in ``order`` (nulls first), ranked 1..k.
+
+    ``order`` should make rows unique within a group, or ties are broken
+    arbitrarily.  A group is first split into ``buckets`` by a hash of its
+    order columns and each bucket keeps its own ``k`` smallest rows; the
+    group's ``k`` smallest are among those, so the second ranking sees at
+    most ``k * buckets`` rows per group.  A hot group is thus ranked by many
+    tasks instead of being sorted whole in one.
+    """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    bucket = F.pmod(F.xxhash64(*order), F.lit(buckets))
+    local = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*sort)))
+        .where(F.col("_r") <= k)
+        .drop("_bucket", "_r")
+    )
+    return (
+        local.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*sort)))
+        .where(F.col(rank_col) <= k)
+    )

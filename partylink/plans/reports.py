@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from partylink.functions.text import norm
 from partylink.operators.conflicts import conflicts
 from partylink.operators.expand import ENTITY, INDIVIDUAL, address_entries, name_entries, of_type
-from partylink.operators.ranking import best_per_group
+from partylink.operators.ranking import best_per_group, top_k_per_group
 
 ORGANIZATIONS = "organizations"
 PERSONS = "persons"
@@ -54,6 +54,24 @@ def short_name_matches(org_matches: DataFrame, person_matches: DataFrame, max_le
     return both.where(shorter <= max_length).select("*", shorter.alias("shorter_name_length"))
 
 
+def review_sample_by_distance(org_matches: DataFrame, person_matches: DataFrame, per_stratum: int = 20,
+                              seed: int = 0) -> DataFrame:
+    """A repeatable sample of up to ``per_stratum`` final matches per job and name distance.
+
+    Matches are ordered within their stratum by a seeded hash of the pair,
+    so every match is equally likely to be drawn, the same seed draws the
+    same sample, and rarer distances are not crowded out by exact-name
+    matches.  ``sample_rank`` numbers the drawn matches of a stratum.
+    """
+    cols = ["uk_id", "ofac_id", "uk_name", "ofac_name", "name_distance"]
+    both = tag(org_matches.select(*cols), ORGANIZATIONS).unionByName(
+        tag(person_matches.select(*cols), PERSONS))
+    keyed = both.withColumn("sample_key", F.xxhash64(F.lit(seed), "uk_id", "ofac_id"))
+    drawn = top_k_per_group(keyed, ["job", "name_distance"], ["sample_key", "ofac_id", "uk_id"],
+                            per_stratum, rank_col="sample_rank")
+    return drawn.select("job", "name_distance", "sample_rank", "uk_id", "ofac_id", "uk_name", "ofac_name")
+
+
 def conflicts_by_left(matches: DataFrame) -> DataFrame:
     """Left ids matched to several right ids (null left ids form one group)."""
     return conflicts(matches, "uk_id", "ofac_id", "dup_count", "dup_ofac_ids")
