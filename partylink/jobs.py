@@ -134,6 +134,10 @@ def match_persons(spark: SparkSession, root: str) -> DataFrame:
     return persons.match_persons(_left(spark, root), _right(spark, root))
 
 
+def person_matches_true_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return persons.match_persons(_left(spark, root), _right(spark, root), true_overlap=True)
+
+
 # ------------------------------------------------------- match job reports
 
 def _org_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -33,8 +33,15 @@ def right_birth_date_intervals(right: DataFrame) -> DataFrame:
     )
 
 
-def compatible(left_dates: DataFrame, right_dates: DataFrame):
-    """The person date test over joined ``uk_``/``ofac_`` interval columns."""
+def compatible(left_dates: DataFrame, right_dates: DataFrame, true_overlap: bool = False):
+    """The person date test over joined ``uk_``/``ofac_`` interval columns.
+
+    By default a left interval passes when one of its ends lies inside the
+    right interval.  With ``true_overlap`` any overlap passes, so a right
+    interval lying inside a left one (a day inside a year) also passes.
+    """
+    if true_overlap:
+        return (F.col("uk_min_dob") <= F.col("ofac_max_dob")) & (F.col("ofac_min_dob") <= F.col("uk_max_dob"))
     return date_test(
         F.struct(F.col("uk_min_dob").alias("min"), F.col("uk_max_dob").alias("max")),
         F.struct(F.col("ofac_min_dob").alias("min"), F.col("ofac_max_dob").alias("max")),

@@ -98,7 +98,8 @@ def person_pair_scores(left: DataFrame, right: DataFrame, **kw) -> DataFrame:
     return scored.select(*CANDIDATE_COLUMNS, "name_distance", "place_of_birth_overlap", "nationality_overlap")
 
 
-def date_pairs(id_pairs: DataFrame, left_dates: DataFrame, right_dates: DataFrame) -> DataFrame:
+def date_pairs(id_pairs: DataFrame, left_dates: DataFrame, right_dates: DataFrame,
+               true_overlap: bool = False) -> DataFrame:
     """Every passing (left interval, right interval) of each ``uk_id, ofac_id`` pair.
 
     Returns ``uk_id, ofac_id, uk_dob, ofac_dob, uk_min_dob, dob_distance``.
@@ -107,7 +108,7 @@ def date_pairs(id_pairs: DataFrame, left_dates: DataFrame, right_dates: DataFram
     return (
         id_pairs.join(prefixed(left_dates, "uk"), "uk_id")
         .join(prefixed(right_dates, "ofac"), "ofac_id")
-        .where(compatible(left_dates, right_dates))
+        .where(compatible(left_dates, right_dates, true_overlap))
         .select(
             "uk_id", "ofac_id", "uk_dob", "ofac_dob", "uk_min_dob",
             F.abs(F.datediff("uk_min_dob", "ofac_min_dob")).alias("dob_distance"),
@@ -125,7 +126,7 @@ def person_date_compatible_pairs(left: DataFrame, right: DataFrame, **kw) -> Dat
 
 
 def scored_matches(left: DataFrame, right: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, true_overlap: bool = False) -> DataFrame:
     """Best name row joined to best date combination for every date-compatible candidate pair."""
     cands = with_scores(candidate_rows(left, right, threshold, hot_key_rows)).withColumns({
         "neg_pob": -F.col("place_of_birth_overlap"),
@@ -138,7 +139,7 @@ def scored_matches(left: DataFrame, right: DataFrame, threshold: int = DEFAULT_T
         ["place_of_birth_overlap", "nationality_overlap"],
     )
     ids = best_rows.select("uk_id", "ofac_id")
-    dates = date_pairs(ids, left_birth_date_intervals(left), right_birth_date_intervals(right))
+    dates = date_pairs(ids, left_birth_date_intervals(left), right_birth_date_intervals(right), true_overlap)
     best_dates = best_per_group(dates, ["uk_id", "ofac_id"], ["dob_distance", "uk_min_dob", "uk_dob", "ofac_dob"])
     return best_rows.join(best_dates, ["uk_id", "ofac_id"])
 
@@ -152,6 +153,10 @@ def best_matches(scored: DataFrame) -> DataFrame:
 
 
 def match_persons(left: DataFrame, right: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                  hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """For each right-list person, the best left-list person with a close name and compatible birth date."""
-    return best_matches(scored_matches(left, right, threshold, hot_key_rows))
+                  hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, true_overlap: bool = False) -> DataFrame:
+    """For each right-list person, the best left-list person with a close name and compatible birth date.
+
+    ``true_overlap`` selects the symmetric interval-overlap date test (see
+    :func:`partylink.plans.dates.compatible`).
+    """
+    return best_matches(scored_matches(left, right, threshold, hot_key_rows, true_overlap))

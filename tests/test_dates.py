@@ -80,3 +80,26 @@ def test_date_test_is_endpoint_containment(spark):
                      F.struct(F.col("c").alias("min"), F.col("d").alias("max")))
     for r in df.select(test.alias("got"), "want").collect():
         assert r.got == r.want
+
+
+def test_true_overlap_passes_a_right_day_inside_a_left_year(spark):
+    import datetime as dt
+
+    from partylink.plans.dates import compatible
+
+    d = dt.date
+    rows = [
+        # left year, right day inside it: only true overlap passes
+        (1, d(1980, 1, 1), d(1980, 12, 31), d(1980, 6, 15), d(1980, 6, 15)),
+        # left day inside a right year: both pass
+        (2, d(1980, 6, 15), d(1980, 6, 15), d(1980, 1, 1), d(1980, 12, 31)),
+        # disjoint: neither passes
+        (3, d(1980, 1, 1), d(1980, 12, 31), d(1982, 1, 1), d(1982, 12, 31)),
+        # unparsed left date: neither passes
+        (4, None, None, d(1980, 1, 1), d(1980, 12, 31)),
+    ]
+    df = spark.createDataFrame(rows, "k int, uk_min_dob date, uk_max_dob date, ofac_min_dob date, ofac_max_dob date")
+    plain = {r.k for r in df.where(compatible(None, None)).collect()}
+    overlap = {r.k for r in df.where(compatible(None, None, true_overlap=True)).collect()}
+    assert plain == {2}
+    assert overlap == {1, 2}
