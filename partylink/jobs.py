@@ -396,6 +396,11 @@ def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.duplicate_groups(right_list_duplicates(spark, root))
 
 
+def conflicts_after_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.conflicts_after_dedup(_org_matches(spark, root), _person_matches(spark, root),
+                                         duplicate_groups(spark, root))
+
+
 def cross_list_clusters(spark: SparkSession, root: str) -> DataFrame:
     matches = _org_matches(spark, root).select("uk_id", "ofac_id").unionByName(
         _person_matches(spark, root).select("uk_id", "ofac_id"))

@@ -77,6 +77,25 @@ def conflicts_by_left(matches: DataFrame) -> DataFrame:
     return conflicts(matches, "uk_id", "ofac_id", "dup_count", "dup_ofac_ids")
 
 
+def conflicts_after_dedup(org_matches: DataFrame, person_matches: DataFrame, right_groups: DataFrame) -> DataFrame:
+    """Left ids still matched to several right parties once right-list duplicates are collapsed.
+
+    ``right_groups`` (``id, group_id``) names each right id's within-list
+    duplicate group; an id in no group stands for itself.  A left id
+    matched to two logical duplicates on the right is therefore no longer
+    reported, while real conflicts remain.  ``dup_right_parties`` lists
+    the distinct group ids.
+    """
+    groups = right_groups.select(F.col("id").alias("ofac_id"), "group_id")
+
+    def one(matches: DataFrame, job: str) -> DataFrame:
+        rows = matches.select("uk_id", "ofac_id").join(groups, "ofac_id", "left").select(
+            "uk_id", F.coalesce("group_id", "ofac_id").alias("right_party"))
+        return tag(conflicts(rows, "uk_id", "right_party", "dup_count", "dup_right_parties"), job)
+
+    return one(org_matches, ORGANIZATIONS).unionByName(one(person_matches, PERSONS))
+
+
 def conflicts_by_right(matches: DataFrame) -> DataFrame:
     """Right ids matched to several left ids; empty while one row per right id is kept."""
     return conflicts(matches, "ofac_id", "uk_id", "dup_count", "dup_uk_ids")

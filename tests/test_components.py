@@ -42,3 +42,38 @@ def test_struct_nodes(spark):
     got = {tuple(r.node): tuple(r.label) for r in connected_components(df).collect()}
     assert got[("right", 2)] == ("left", 5)
     assert got[("right", 3)] == ("left", 9)
+
+
+def test_conflicts_after_dedup_equals_union_find(spark):
+    import os
+
+    from partylink import jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    parent = {}
+
+    def find(x):
+        while parent.get(x, x) != x:
+            x = parent[x]
+        return x
+
+    for r in jobs.right_list_duplicates(spark, root).collect():
+        a, b = find(r.id_a), find(r.id_b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+
+    expected = set()
+    for job, fn in (("organizations", jobs.match_organizations), ("persons", jobs.match_persons)):
+        parties = {}
+        for r in fn(spark, root).select("uk_id", "ofac_id").collect():
+            if r.ofac_id is not None:
+                parties.setdefault(r.uk_id, set()).add(find(r.ofac_id))
+        for uk, ps in parties.items():
+            if len(ps) > 1:
+                expected.add((job, uk, len(ps), tuple(sorted(ps))))
+
+    got = {(r.job, r.uk_id, r.dup_count, tuple(r.dup_right_parties))
+           for r in jobs.conflicts_after_dedup(spark, root).collect()}
+    assert got == expected
+    before = jobs.person_conflicts_by_left(spark, root).count() + jobs.organization_conflicts_by_left(spark, root).count()
+    assert len(got) <= before
