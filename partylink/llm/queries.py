@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partylink.llm.language_id import held_out, identify_languages, learn_languages
+from partylink.llm.near_duplicates import near_duplicates
+from partylink.llm.packing import pack_documents, text_bytes
 from partylink.llm.piece_counts import count_pieces
+from partylink.llm.site_quality import judge_quality
 from partylink.llm.trie_bpe import encoding_digests
 
 
@@ -30,3 +33,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return encoding_digests(read(spark, root, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by three-word shingles at a similarity of 0.85, with the one to keep of each group."""
+    return near_duplicates(read(spark, root, "documents"), words=3, percent=85)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 2 to 32 thousand bytes."""
+    return pack_documents(read(spark, root, "documents"), text_bytes())
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, from its text and the record of its source."""
+    found = judge_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+    return found.select("row.doc_id", "evidence", "site_score", "score", "kept")
