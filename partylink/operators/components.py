@@ -20,11 +20,8 @@ from pyspark.sql import functions as F
 
 from partylink.session import checkpoint_root
 
-MAX_ROUNDS = 100
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, label``: every node of an edge, labelled by the smallest node of its component.
 
     Nodes may be of any orderable type (numbers, strings, structs); "smallest"
@@ -38,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_m")).select(
         "node", F.least("node", "_m").alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         # Propagate: the smallest label among a node's neighbours.
         spread = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(
             F.col("a").alias("node")).agg(F.min("label").alias("_n"))
@@ -51,8 +48,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
