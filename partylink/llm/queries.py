@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partylink.llm.dimension_scan import nearest_neighbours
 from partylink.llm.language_id import held_out, identify_languages, learn_languages
 from partylink.llm.near_duplicates import near_duplicates
+from partylink.llm.norm_search import largest_products
 from partylink.llm.packing import pack_documents, text_bytes
 from partylink.llm.piece_counts import count_pieces
 from partylink.llm.site_quality import judge_quality
 from partylink.llm.trie_bpe import encoding_digests
+from partylink.llm.url_filter import judge_urls
+from partylink.llm.warc import archive_pages
+from partylink.session import work_folder
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -49,3 +56,29 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, from its text and the record of its source."""
     found = judge_quality(read(spark, root, "documents"), read(spark, root, "labels"))
     return found.select("row.doc_id", "evidence", "site_score", "score", "kept")
+
+
+def largest_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """For every 50th vector, the five others with the largest inner product."""
+    return largest_products(read(spark, root, "embeddings"), F.col("id") % 50 == 0)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every 50th vector, the five nearest others found by cosine."""
+    return nearest_neighbours(read(spark, root, "embeddings"), F.col("id") % 50 == 0)
+
+
+# Host, start of the path, verdict.
+URL_RULES = """VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow') AS rules(host, path, verdict)"""
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict of the URL rules on every page."""
+    return judge_urls(read(spark, root, "pages"), spark.sql(f"SELECT * FROM {URL_RULES}"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to a WARC archive, found through the capture index and read back."""
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return archive_pages(spark, read(spark, root, "pages"), work_folder(spark, "warc"), date).drop("payload")

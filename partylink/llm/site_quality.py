@@ -23,7 +23,7 @@ from partylink.session import work_folder
 
 # Labelled documents that the classifier is fitted on, the words it knows, and the documents a word must be in.
 LABELS = 10_000
-WORDS = 4_000
+WORDS = 12_000
 LEAST_DOCUMENTS = 10
 LOWEST_SCORE = 0.5
 # Bounds of the number of documents that a higher level's average counts for.
@@ -52,7 +52,8 @@ class QualityModel:
         some = self.features(some).persist()
         self.words = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=WORDS, minDF=LEAST_DOCUMENTS,
                                      binary=True).fit(some) if some.count() >= 10 * LEAST_DOCUMENTS else None
-        self.model = LogisticRegression(featuresCol="features", labelCol="good", regParam=0.003, maxIter=40).fit(
+        self.model = LogisticRegression(featuresCol="features", labelCol="good", regParam=0.002,
+                                        elasticNetParam=1.0, maxIter=40).fit(
             self.vectors(some))
         some.unpersist()
 
