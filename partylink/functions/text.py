@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A left id is a base-10 integer once its outer spaces are gone.
-_NUMERIC_ID = r"^[0-9]+$"
+_NUMERIC_ID = r"\A[+-]?[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -25,7 +25,7 @@ def norm(c: Column | str) -> Column:
 def numeric_id(c: Column | str) -> Column:
     """Parse publisher id text into a 64-bit number, or null when not numeric.
 
-    Outer spaces are removed and leading zeros allowed; anything with
+    Outer spaces are removed; a sign and leading zeros are allowed; anything with
     letters, a prefix, inner spaces or a value beyond 64 bits gives null.
     Works the same with ANSI mode on or off.
     """

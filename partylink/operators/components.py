@@ -8,17 +8,19 @@ a round changes nothing; pointer jumping makes long chains converge in a
 logarithmic number of rounds instead of one round per hop.
 
 Each round is a join and a partially aggregated ``min``, so a node with a
-huge degree is combined map-side.  The labels are checkpointed to the
+huge degree is combined map-side.  The labels are written to the
 cluster's checkpoint folder every round, which cuts the lineage so a lost
 executor recomputes one round, not the whole loop.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partylink.session import checkpoint_root
+from partylink.session import work_folder
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -27,13 +29,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Nodes may be of any orderable type (numbers, strings, structs); "smallest"
     follows Spark's ordering of that type.
     """
-    checkpoint_root(edges.sparkSession)
+    folder, tables = work_folder(edges.sparkSession, "components"), count()
+
+    def written(df: DataFrame) -> DataFrame:
+        # A table's size is read from its files; after checkpoint() the estimate would be squared in every round.
+        path = f"{folder}/{next(tables)}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-    both = both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct().checkpoint()
+    both = written(both.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct())
 
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_m")).select(
-        "node", F.least("node", "_m").alias("label")).checkpoint()
+    labels = written(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_m")).select(
+        "node", F.least("node", "_m").alias("label")))
 
     while True:
         # Propagate: the smallest label among a node's neighbours.
@@ -43,7 +52,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         # Jump: take the label of the label.
         jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node")).select(
             F.col("s.node").alias("node"), F.least(F.col("s.label"), F.col("t.label")).alias("label"))
-        new = jumped.checkpoint()
+        new = written(jumped)
         changed = new.alias("n").join(labels.alias("o"), "node").where(
             F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new

@@ -85,7 +85,9 @@ def fit_and_score(features: DataFrame, training: DataFrame) -> DataFrame:
     """Fit one logistic regression per job on ``training`` and score every pair of ``features``."""
     out = None
     for job in (ORGANIZATIONS, PERSONS):
-        train = training.where(F.col("job") == job)
+        # A job that nobody reviewed yet learns from the other one's verdicts.
+        own = training.where(F.col("job") == job)
+        train = training if own.isEmpty() else own
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
@@ -110,7 +112,10 @@ def learned_match_probability(left: DataFrame, right: DataFrame, links: DataFram
     # Verdicts are made by analysts, so there are few of them: each
     # optimiser round is one small job, and its cost is per partition.
     rows = train.count()
-    train = train.coalesce(max(1, min(train.rdd.getNumPartitions(), rows // TRAIN_ROWS_PER_PARTITION))).persist()
+    if not rows:
+        raise ValueError("no reviewed candidate pair to learn from")
+    # A shuffle keeps the join above it as wide as the candidate pairs are.
+    train = train.repartition(1 + rows // TRAIN_ROWS_PER_PARTITION).persist()
     return fit_and_score(features, train)
 
 
@@ -141,10 +146,11 @@ def comparisons() -> dict[str, dict[str, tuple]]:
     }
 
 
-EM_ROUNDS = 50
+# The estimate is done when no probability moves by more than this in a round.
+EM_TOLERANCE = 1e-7
 
 
-def _em(patterns: list[tuple[tuple[str, ...], int]], levels: list[list[str]], rounds: int = EM_ROUNDS):
+def _em(patterns: list[tuple[tuple[str, ...], int]], levels: list[list[str]], tolerance: float = EM_TOLERANCE):
     """Fellegi-Sunter EM over pattern counts: returns (prior, m, u) with per-field level probabilities.
 
     ``levels`` lists each field's levels, best agreement first.  EM cannot
@@ -157,7 +163,9 @@ def _em(patterns: list[tuple[tuple[str, ...], int]], levels: list[list[str]], ro
     u = [{lv: (0.2 if j == 0 else 0.8 / max(len(ls) - 1, 1)) for j, lv in enumerate(ls)} for ls in levels]
     prior = 0.5
     total = sum(c for _, c in patterns)
-    for _ in range(rounds):
+    moved = math.inf
+    while moved > tolerance:
+        before = [prior, *(p for side in (m, u) for field in side for p in field.values())]
         resp = []
         for p, c in patterns:
             pm, pu = prior, 1.0 - prior
@@ -174,6 +182,8 @@ def _em(patterns: list[tuple[tuple[str, ...], int]], levels: list[list[str]], ro
                 uu = sum(c * (1 - w) for p, c, w in resp if p[i] == lv)
                 m[i][lv] = max(mm / max(matched, 1e-12), 1e-6)
                 u[i][lv] = max(uu / max(total - matched, 1e-12), 1e-6)
+        after = [prior, *(p for side in (m, u) for field in side for p in field.values())]
+        moved = max(abs(a - b) for a, b in zip(after, before))
     if sum(math.log(m[i][ls[0]] / u[i][ls[0]]) for i, ls in enumerate(levels)) < 0:
         m, u, prior = u, m, 1.0 - prior
     return prior, m, u
