@@ -54,7 +54,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, from its text and the record of its source."""
-    found = judge_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+    found = judge_quality(read(spark, root, "documents"), read(spark, root, "labels"), row=F.struct("doc_id"))
     return found.select("row.doc_id", "evidence", "site_score", "score", "kept")
 
 

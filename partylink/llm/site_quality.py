@@ -98,10 +98,11 @@ def _strength(groups: DataFrame, total: Column | float) -> float:
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   site_col: str = "source", section_col: str = "lang", good: str = "quality = 1 AND toxic = 0",
-                  lowest: float = LOWEST_SCORE) -> DataFrame:
+                  lowest: float = LOWEST_SCORE, row: Column | None = None) -> DataFrame:
     """``row, evidence, site_score, score, kept``: a judgement of every document.
 
-    ``row`` holds all columns of ``docs``.  ``labels`` has the id column and
+    ``row`` is a struct of what to carry along, by default all columns of
+    ``docs``.  ``labels`` has the id column and
     those that the condition ``good`` names; labels with a null id or result
     aren't used, and of several for one document the worst counts.  A null
     text is judged as an empty one, and null sites or sections form groups of
@@ -111,13 +112,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     folder = work_folder(docs.sparkSession, "site_quality")
     known = labels.select(F.col(id_col).alias("id"), F.expr(good).cast("int").alias("good")).dropna().groupBy("id").agg(
         F.min("good").alias("good"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    model = QualityModel(rows.select("id", "text").join(known, "id").select("text", "good"))
+    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known, "id")
+    model = QualityModel(labelled.select("text", "good"))
+
+    # Every text is judged once; its site's record and its own score both start from what is written here.
+    place = F.struct((F.struct("*") if row is None else row).alias("row"), F.col(id_col).alias("id"),
+                     F.col(site_col).alias("site"), F.col(section_col).alias("section"))
+    model.evidence(docs.select(place.alias("row"), F.col(text_col).alias("text"))).write.parquet(folder + "/evidence")
+    evidence = docs.sparkSession.read.parquet(folder + "/evidence").select("row.*", "evidence")
 
     # Sites' sums are small tables, written so that Spark knows their size when it joins them.
-    plain = docs.select(F.struct(F.col(id_col).alias("id"), F.col(site_col).alias("site"),
-                                 F.col(section_col).alias("section")).alias("row"), F.col(text_col).alias("text"))
-    judged = model.evidence(plain).select("row.*", "evidence").join(known, "id", "left").withColumn(
+    judged = evidence.join(known, "id", "left").withColumn(
         "outcome", F.coalesce(F.col("good").cast("double"), "evidence"))
     judged.groupBy("site", "section").agg(F.sum("outcome").alias("sum"), F.count("*").alias("n")).write.parquet(folder + "/sections")
     sections = docs.sparkSession.read.parquet(folder + "/sections")
@@ -127,12 +132,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     site_score = (F.col("site_sum") + by_site * total) / (F.col("site_n") + by_site)
     scored = sections.alias("a").join(
         sites.select(F.col("site").alias("s"), F.col("sum").alias("site_sum"), F.col("n").alias("site_n")),
-        F.col("site").eqNullSafe(F.col("s"))).select("site", "section", "sum", "n", site_score.alias("site_score"))
+        F.col("site").eqNullSafe(F.col("s"))).select(
+            F.col("site").alias("of_site"), F.col("section").alias("of_section"), "sum", "n", site_score.alias("site_score"))
     scored.write.parquet(folder + "/scored")
     scored = docs.sparkSession.read.parquet(folder + "/scored")
 
-    found = model.evidence(rows).join(scored, F.col(f"row.{site_col}").eqNullSafe(F.col("site"))
-                                      & F.col(f"row.{section_col}").eqNullSafe(F.col("section")), "left")
+    found = evidence.join(scored, F.col("site").eqNullSafe(F.col("of_site"))
+                          & F.col("section").eqNullSafe(F.col("of_section")), "left")
     others = F.greatest(F.col("sum") - F.col("evidence"), F.lit(0.0))
     section_score = (others + by_section * F.col("site_score")) / (F.col("n") - 1 + by_section)
     shifted = _logit(F.col("evidence")) + _logit(section_score) - _logit(F.lit(float(total)))
