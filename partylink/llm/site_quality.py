@@ -33,8 +33,8 @@ STRENGTH = (10.0, 10_000.0)
 def _layout(text: str) -> list[Column]:
     """Shares of a text that set prose apart from lists, shouting and broken characters."""
     size = F.greatest(F.length(text), F.lit(1))
-    share = lambda kept: (F.length(text) - F.length(F.translate(text, kept, ""))) / size
-    return [share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), share("0123456789"), share("|{}[]<>=_/\\"), share("!?"),
+    share = lambda kind: (F.length(text) - F.length(F.regexp_replace(text, f"[{kind}]+", ""))) / size
+    return [share("A-Z"), share("0-9"), share(r"|{}\[\]<>=_/\\"), share("!?"),
             share("#$%&*@^~"), share(" "), share("\n"), share(".,;:"), F.log1p(F.length(text).cast("double"))]
 
 
