@@ -53,6 +53,8 @@ class PieceLattice:
     """Finds the vocabulary pieces in many words at once."""
 
     BASE = np.uint64(0x9E3779B97F4A7C15)
+    LOW_BITS = 21
+    LOW = np.uint64((1 << LOW_BITS) - 1)
 
     def __init__(self, path: str):
         pieces = dict.fromkeys(p.lower() for p in read_pieces(path) if len(p) <= LONGEST_PIECE)
@@ -60,6 +62,9 @@ class PieceLattice:
         keys = np.concatenate([self.hashes([p])[(0, len(p))] for p in self.pieces])
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
+        # Most substrings are no piece; a table of the hashes' low bits tells so without a search.
+        self.maybe = np.zeros(1 << self.LOW_BITS, bool)
+        self.maybe[keys & self.LOW] = True
         # The last entry stands for a substring that is no piece.
         rank = np.arange(len(self.pieces)) + 10.0
         self.start = np.append(1 / rank / (1 / rank).sum(), 0.0)
@@ -78,11 +83,17 @@ class PieceLattice:
         return out
 
     def find(self, words: list[str]) -> dict[tuple[int, int], np.ndarray]:
-        """Piece number of every substring, or the number of pieces where it is none."""
+        """Piece number of every substring, or the number of pieces where it is none; spans without pieces are left out."""
         out = {}
         for span, h in self.hashes(words).items():
+            rows = np.flatnonzero(self.maybe[h & self.LOW])
+            if not len(rows) and span[1] > 1:
+                continue
+            h = h[rows]
             at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
-            out[span] = np.where(self.keys[at] == h, self.order[at], len(self.pieces))
+            piece = np.full(len(words), len(self.pieces))
+            piece[rows] = np.where(self.keys[at] == h, self.order[at], len(self.pieces))
+            out[span] = piece
         return out
 
     def by_length(self, words) -> Iterator[list[str]]:
@@ -148,10 +159,24 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], weights: np.ndarray, path: str | None):
         self.languages, self.weights, self.path = languages, weights, path
-        self.known: dict[str, np.ndarray] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        # Each remembered word's row in the table of likelihoods, which has room for more rows than are in use.
+        self.known: dict[str, int] = {}
+        self.likelihoods = np.empty((0, len(self.languages)))
+
+    def __reduce__(self):
+        return LanguageModel, (self.languages, self.weights, self.path)
 
-    def __getstate__(self):
-        return {**self.__dict__, "known": {}}
+    def remember(self, words: list[str], likelihoods: np.ndarray) -> None:
+        first, last = len(self.known), len(self.known) + len(words)
+        if last > len(self.likelihoods):
+            grown = np.empty((2 * last, len(self.languages)))
+            grown[:first] = self.likelihoods[:first]
+            self.likelihoods = grown
+        self.likelihoods[first:last] = likelihoods
+        self.known.update(zip(words, range(first, last)))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and posterior probability of each text, with all languages equally likely beforehand."""
@@ -159,17 +184,19 @@ class LanguageModel:
         cut = [words_of(t) if t else [] for t in texts]
         new = set().union(*cut) - self.known.keys()
         if make_room(self.known, len(new)):
+            self.forget()
             new = set().union(*cut)
         if self.languages:
             for words in pieces.by_length(new):
-                self.known.update(zip(words, pieces.likelihood(words, self.weights)))
+                self.remember(words, pieces.likelihood(words, self.weights))
         names, scores = [], []
         for words in cut:
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
-            total = np.sum([self.known[w] for w in words], axis=0)
+            rows = np.fromiter(map(self.known.__getitem__, words), np.intp, len(words))
+            total = self.likelihoods[rows].sum(axis=0)
             best = int(total.argmax())
             names.append(self.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
