@@ -153,11 +153,3 @@ def date_test(left: Column, right: Column) -> Column:
         left.getField("min").between(lo, hi) | left.getField("max").between(lo, hi),
         F.lit(False),
     )
-
-
-def overlaps(a: Column, b: Column) -> Column:
-    """True interval overlap with inclusive bounds; null bounds never overlap."""
-    return F.coalesce(
-        (a.getField("min") <= b.getField("max")) & (b.getField("min") <= a.getField("max")),
-        F.lit(False),
-    )

@@ -61,6 +61,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:
-    """Add ``size``: the number of nodes sharing each node's label."""
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", "label", "size")
+    """Add ``size``: the number of nodes sharing each node's label.
+
+    Nodes are counted and joined by label and a hash of the node, so a giant
+    component is spread over as many tasks as a shuffle has.
+    """
+    width = int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = labels.withColumn("slot", F.pmod(F.xxhash64("node"), F.lit(width)).cast("int"))
+    # At most one entry per slot is gathered for a label.
+    sizes = (dealt.groupBy("label", "slot").count()
+             .groupBy("label").agg(F.sum("count").alias("size"), F.collect_list("slot").alias("slots"))
+             .select("label", "size", F.explode("slots").alias("slot")))
+    return dealt.join(sizes, ["label", "slot"]).select("node", "label", "size")

@@ -11,10 +11,11 @@ segment ``i`` of a right name of each length ``L`` within ``t`` of its own
 within ``t`` edits; ``levenshtein(a, b, t)`` then removes the false ones.
 
 The join is an ordinary hash or sort-merge equi-join that Spark plans and
-shuffles on the key.  Keys shared by very many right names (a long common
-prefix, a frequent word) are split: such hot keys get a salt on the right
-side and the matching left probes are replicated over the salts, so no
-single task has to verify a hot key's pairs alone.
+shuffles on the key.  Keys shared by very many names of either side (a long
+common prefix, a frequent word) are split into a grid: a hot key's right names
+are dealt over its columns and its left probes over its rows, each repeated
+along the other direction, so no single task has to verify a hot key's pairs
+alone.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partylink.session import work_folder
+
 DEFAULT_THRESHOLD = 2
-# Right names per key above which a key is split over several tasks.
+# Names of one side per key above which a key is split over several tasks.
 DEFAULT_HOT_KEY_ROWS = 20000
 
 
@@ -105,37 +108,56 @@ def left_probe_keys(names: DataFrame, col: str, threshold: int, exact: bool = Tr
 KEY = ["L", "i", "seg"]
 
 
-def _hot_keys(rkeys: DataFrame, key: list[str], hot_key_rows: int) -> DataFrame:
-    """Keys held by more than ``hot_key_rows`` right names, with their number of salts.
+CELL = ["grid_row", "grid_col"]
+
 
-    A hot key's right names are split by a hash of the name into
-    ``ceil(count / hot_key_rows)`` salts and its left probes are repeated
-    once per salt, so each task verifies at most ``hot_key_rows`` right
-    names per left probe.  The table has at most ``right keys / hot_key_rows``
-    rows.
+def _hot_keys(rkeys: DataFrame, probes: DataFrame | None, hot_key_rows: int, width: int) -> DataFrame:
+    """Keys held by more than ``hot_key_rows`` names of a side, with the size of their grid.
+
+    A key has ``ceil(probes / hot_key_rows)`` grid rows and
+    ``ceil(right names / hot_key_rows)`` columns; without ``probes`` one row.
+    The table has at most ``keys / hot_key_rows`` keys, each repeated for
+    ``width`` slots.  It is written, so that Spark knows its true size and
+    broadcasts it only below the session's limit.
     """
-    return (
-        rkeys.groupBy(*key).count()
-        .where(F.col("count") > hot_key_rows)
-        .select(*key, F.ceil(F.col("count") / hot_key_rows).cast("int").alias("salts"))
+    both = rkeys.select(*KEY, F.lit(0).alias("lefts"), F.lit(1).alias("rights"))
+    if probes is not None:
+        both = both.unionByName(probes.select(*KEY, F.lit(1).alias("lefts"), F.lit(0).alias("rights")))
+    size = lambda c: F.greatest(F.ceil(F.col(c) / hot_key_rows), F.lit(1)).cast("int")
+    hot = (
+        both.groupBy(*KEY).agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
+        .where(F.greatest("lefts", "rights") > hot_key_rows)
+        .select(*KEY, size("lefts").alias("grid_rows"), size("rights").alias("grid_cols"),
+                F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("slot"))
     )
+    folder = work_folder(rkeys.sparkSession, "hot_keys")
+    hot.write.parquet(folder)
+    return rkeys.sparkSession.read.schema(hot.schema).parquet(folder)
 
 
-def _salt_right(rkeys: DataFrame, hot: DataFrame) -> DataFrame:
+def _place(keys: DataFrame, hot: DataFrame | None, width: int, own: str, other: str) -> DataFrame:
+    """Give each key row its place in the ``own`` direction of the grid and repeat it along the ``other``.
+
+    The grid sizes are joined on the key and a slot, a hash of the name, so
+    where Spark doesn't broadcast them a hot key's rows still meet them in
+    ``width`` tasks.
+    """
+    if hot is None:
+        return keys.withColumns({own: F.lit(0), other: F.lit(0)})
+    slot = F.pmod(F.xxhash64("name"), F.lit(width)).cast("int")
+    # Another seed than the slot's, so that the places of one slot's names differ.
+    place = F.pmod(F.xxhash64("name", F.lit(1)), F.coalesce(f"{own}s", F.lit(1))).cast("int")
     return (
-        rkeys.join(hot, KEY, "left")
-        .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
-                    .otherwise(F.pmod(F.xxhash64("name"), F.col("salts")).cast("int")))
-        .drop("salts")
+        keys.withColumn("slot", slot).join(hot, [*KEY, "slot"], "left")
+        .withColumn(own, place)
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(f"{other}s") - 1, F.lit(0)))))
+        .drop("slot", "grid_rows", "grid_cols")
     )
 
 
-def _salt_left(lkeys: DataFrame, hot: DataFrame) -> DataFrame:
-    return (
-        lkeys.join(hot, KEY, "left")
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
-        .drop("salts")
-    )
+def _distinct_names(names: DataFrame, col: str, width: int) -> DataFrame:
+    return (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
+            .repartition(width, "n").distinct())
 
 
 class SegmentIndex:
@@ -143,39 +165,36 @@ class SegmentIndex:
 
     Building it once and persisting it lets a stream of small name sets
     (new list entries, say) be matched against a large static list without
-    recomputing the large side's keys for every micro-batch.
+    recomputing the large side's keys for every micro-batch.  Where the
+    probing keys are known beforehand, ``probes`` lets the index split keys
+    that many of them share.
     """
 
     def __init__(self, names: DataFrame, col: str = "name", threshold: int = DEFAULT_THRESHOLD,
-                 hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, width: int | None = None):
+                 hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, width: int | None = None,
+                 probes: DataFrame | None = None):
         self.threshold = threshold
         self.width = width or shuffle_width(names.sparkSession)
-        distinct = (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
-                    .repartition(self.width, "n").distinct())
-        keys = right_segment_keys(distinct, "n", threshold)
-        if hot_key_rows:
-            self.hot = _hot_keys(keys, KEY, hot_key_rows)
-            keys = _salt_right(keys, self.hot)
-        else:
-            self.hot = None
-            keys = keys.withColumn("salt", F.lit(0))
-        self.keys = keys.withColumnRenamed("name", "right_name").repartition(self.width, *KEY, "salt")
+        keys = right_segment_keys(_distinct_names(names, col, self.width), "n", threshold)
+        self.hot = _hot_keys(keys, probes, hot_key_rows, self.width) if hot_key_rows else None
+        keys = _place(keys, self.hot, self.width, "grid_col", "grid_row")
+        self.keys = keys.withColumnRenamed("name", "right_name").repartition(self.width, *KEY, *CELL)
 
     def persist(self) -> SegmentIndex:
         self.keys = self.keys.persist()
-        if self.hot is not None:
-            self.hot = self.hot.persist()
         return self
 
     def probe(self, names: DataFrame, col: str = "name", exact: bool = True,
               self_join: bool = False) -> DataFrame:
         """Pairs ``left_name, right_name, distance`` of probing names against the index."""
-        distinct = (names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
-                    .repartition(self.width, "n").distinct())
-        lkeys = left_probe_keys(distinct, "n", self.threshold, exact, shorter_only=self_join)
-        lkeys = _salt_left(lkeys, self.hot) if self.hot is not None else lkeys.withColumn("salt", F.lit(0))
-        lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(self.width, *KEY, "salt")
-        pairs = lkeys.join(self.keys, KEY + ["salt"]).select("left_name", "right_name")
+        names = _distinct_names(names, col, self.width)
+        return self.match(left_probe_keys(names, "n", self.threshold, exact, shorter_only=self_join), self_join)
+
+    def match(self, probes: DataFrame, self_join: bool = False) -> DataFrame:
+        """Pairs ``left_name, right_name, distance`` of the names behind these probe keys."""
+        lkeys = _place(probes, self.hot, self.width, "grid_row", "grid_col")
+        lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(self.width, *KEY, *CELL)
+        pairs = lkeys.join(self.keys, KEY + CELL).select("left_name", "right_name")
         if self_join:
             # Each unordered pair is probed from its shorter name; names of
             # equal length meet twice, so keep one orientation of those.
@@ -218,5 +237,6 @@ def edit_distance_pairs(
     count is kept by adaptive execution, and both sides share it, so the
     join reads them without another exchange.
     """
-    index = SegmentIndex(right, right_col, threshold, hot_key_rows)
-    return index.probe(left, left_col, exact, self_join)
+    names = _distinct_names(left, left_col, shuffle_width(left.sparkSession))
+    probes = left_probe_keys(names, "n", threshold, exact, shorter_only=self_join)
+    return SegmentIndex(right, right_col, threshold, hot_key_rows, probes=probes).match(probes, self_join)

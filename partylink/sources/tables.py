@@ -7,40 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from partylink.sources.schema import TABLE_SCHEMAS
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``{root}/{name}.parquet`` with its declared schema when one exists.
 
     Nullability in the declared schema documents the promises of the data;
     Parquet readers keep the file's own nullability, so nothing is enforced
-    here.  A table stored in fewer splits than the cluster has cores (one
-    large unsplittable file, say) is spread round-robin over the cores, so
-    flattening nested records does not run in a single task; a table stored
-    in many splits is read as it is.
+    here.
     """
-    path = f"{root.rstrip('/')}/{name}.parquet"
     schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
-
-
-class ListTables:
-    """Lazy access to the tables of one folder, read once per instance."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
-        return self._cache[name]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -5,7 +5,17 @@ import itertools
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from partylink.operators.similarity import edit_distance_pairs, probe_shapes
+import pytest
+
+from partylink.operators.similarity import (
+    CELL,
+    KEY,
+    SegmentIndex,
+    _place,
+    edit_distance_pairs,
+    left_probe_keys,
+    probe_shapes,
+)
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -65,6 +75,27 @@ def test_hot_keys_are_split_without_losing_pairs(spark):
     assert joined(spark, left, right, hot_key_rows=2) == brute(left, right, 2)
 
 
+@pytest.mark.parametrize("many_left", [True, False])
+def test_no_task_gets_a_whole_hot_key(spark, many_left):
+    # Every name starts with the same segment; one side has 400 of them, the other three.
+    many = [f"harbour lights {i:03d} trade" for i in range(400)]
+    few = many[::150]
+    left, right = (many, few) if many_left else (few, many)
+    frames = [spark.createDataFrame([(x,) for x in names], "n string") for names in (left, right)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        probes = left_probe_keys(frames[0], "n", 2)
+        index = SegmentIndex(frames[1], "n", hot_key_rows=20, probes=probes)
+        placed = _place(probes, index.hot, index.width, "grid_row", "grid_col")
+        for keys in (placed, index.keys):
+            assert keys.groupBy(*KEY, *CELL).count().agg({"count": "max"}).first()[0] <= 60
+        got = {(r.left_name, r.right_name, r.distance) for r in index.match(probes).collect()}
+        assert got == brute(left, right, 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_thresholds_zero_to_three(spark):
     words = ["abcd", "abdc", "abc", "bcd", "xbcd", "abcde", "", "a", "dcba", "aabbcc"]
     for t in range(4):
