@@ -142,14 +142,19 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     keys.append(sketcher.keys(minima) if len(found) else None)
                     signatures.append(sketcher.signature(minima) if len(found) else None)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc"), part.column("text_hash"), pa.array(sizes, pa.int64()),
+                    [part.column("doc"), part.column("row"), part.column("text_hash"), pa.array(sizes, pa.int64()),
                      pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
                      pa.array(signatures, pa.list_(pa.int64()))],
-                    ["doc", "text_hash", "n", "node", "keys", "bits"])
+                    ["doc", "row", "text_hash", "n", "node", "keys", "bits"])
 
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", "text_hash", "text").mapInArrow(
-        run, f"doc {key}, text_hash bigint, n bigint, node binary, keys array<bigint>, bits array<bigint>")
+    return docs.select("doc", F.monotonically_increasing_id().alias("row"), "text_hash", "text").mapInArrow(
+        run, f"doc {key}, row bigint, text_hash bigint, n bigint, node binary, keys array<bigint>, bits array<bigint>")
+
+
+def _rank() -> Column:
+    """What orders the rows of a group: the smallest id comes first, null ids last, and row numbers break ties."""
+    return F.struct(F.col("doc").isNull().alias("no_id"), "doc", "row")
 
 
 class NearDuplicates:
@@ -161,9 +166,10 @@ class NearDuplicates:
         self.folder, self.tables = work_folder(self.spark, "near_duplicates"), 0
         self.docs = docs
         self.sketches = self.stage(_sketches(docs, words, percent))
-        # One node per distinct set, with one document that has it.
+        # One node per distinct set, with the first row that has it.
         self.nodes = self.stage(self.sketches.where("n > 0").groupBy("node").agg(
-            F.min(F.struct("doc", "text_hash", "n", "bits", "keys")).alias("_")).select("node", "_.*"))
+            F.min(F.struct(_rank().alias("rank"), "text_hash", "n", "bits", "keys")).alias("_")).select(
+                "node", "_.rank.doc", "_.rank.row", "_.text_hash", "_.n", "_.bits", "_.keys"))
 
     def stage(self, df: DataFrame) -> DataFrame:
         """Write a table to the shared folder and read it back; Spark then knows its size."""
@@ -204,7 +210,7 @@ class NearDuplicates:
             & (equal_groups("bits_a", "bits_b", self.size) >= least_equal(self.percent))).select("a", "b")
 
     def components(self) -> DataFrame:
-        """``doc, n, component``, a row per document."""
+        """``doc, n, component, kept``, a row per document."""
         spread = self.nodes.select("node", "n", F.explode("keys").alias("key"))
         shared = spread.groupBy("key").agg(
             F.min("node").alias("first"), F.max("node").alias("last"),
@@ -212,20 +218,24 @@ class NearDuplicates:
         members = self.stage(spread.drop("n").join(shared, "key"))
         star = self.stage(self.likely(
             members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()))
-        wanted = self.nodes.select("node", "doc", "text_hash").join(members.select("node").distinct(), "node")
-        self.texts = self.stage(self.docs.join(wanted, ["doc", "text_hash"]).dropDuplicates(["node"])
-                                .select("node", "text"))
+        wanted = self.nodes.select("node", F.col("doc").alias("of_doc"), F.col("text_hash").alias("of_hash")).join(
+            members.select("node").distinct(), "node")
+        self.texts = self.stage(
+            self.docs.join(wanted, (F.col("text_hash") == F.col("of_hash")) & F.col("doc").eqNullSafe(F.col("of_doc")))
+            .dropDuplicates(["node"]).select("node", "text"))
         links = self.confirm(star)
         labels = connected_components(links, "a", "b")
         more = self.stage(self.between_components(members, labels))
         if not more.isEmpty():
             labels = connected_components(links.unionByName(more), "a", "b")
-        named = self.nodes.select("node", "doc").join(labels, "node", "left").withColumn(
+        named = self.nodes.select("node", "doc", "row").join(labels, "node", "left").withColumn(
             "label", F.coalesce("label", "node"))
-        smallest = named.groupBy("label").agg(F.min("doc").alias("component"))
-        by_node = named.join(smallest, "label").select("node", "component")
-        return self.sketches.select("doc", "n", "node").join(by_node, "node", "left").select(
-            "doc", "n", F.coalesce("component", "doc").alias("component"))
+        first = named.groupBy("label").agg(F.min(_rank()).alias("first"))
+        by_node = named.join(first, "label").select(
+            "node", F.col("first.doc").alias("component"), F.col("first.row").alias("kept_row"))
+        return self.sketches.select("doc", "row", "n", "node").join(by_node, "node", "left").select(
+            "doc", "n", F.coalesce("component", "doc").alias("component"),
+            (F.col("kept_row").isNull() | (F.col("row") == F.col("kept_row"))).alias("kept"))
 
     def between_components(self, members: DataFrame, labels: DataFrame) -> DataFrame:
         """Confirmed links ``a, b`` inside buckets that join two components."""
@@ -299,13 +309,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two documents are linked if their common shingles make up at least
     ``percent`` per cent of all their shingles.  ``component_id`` is the
     smallest id that links lead to, the document's own included, and ``kept``
-    marks that document.  A document without words has no shingles and stays
-    alone.  There is one row per row of ``docs``: repeated rows are copies of
-    each other, and a null id is never kept if its group has another.
+    marks one row with that id.  A document without words has no shingles and
+    stays alone.  There is one row per row of ``docs``: repeated rows are copies
+    of each other, and a null id is never kept if its group has another.
+    ``component_id`` is null only for groups in which no row has an id.
     Only upper-case A-Z is folded, and words end at ASCII white space.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
                        F.xxhash64(F.col(text_col)).alias("text_hash"))
     found = NearDuplicates(rows, words, percent).components()
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-                        F.col("component").alias("component_id"), F.col("doc").eqNullSafe(F.col("component")).alias("kept"))
+                        F.col("component").alias("component_id"), "kept")

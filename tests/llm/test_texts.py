@@ -103,6 +103,15 @@ def test_near_duplicates_equal_all_pairs(spark, words, percent):
     assert near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_without_id_keep_their_near_duplicates(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "v"]), " ".join(reversed(words))
+    rows = [(None, text), (5, text), (5, text), (3, near), (None, near), (None, other), (None, other), (None, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0)] * 3 + [(0, 3)] * 2 + [(3, 3), (5, 3), (5, 3)]
+    assert sorted((r.doc_id or 0, r.n_shingles) for r in found if r.kept) == [(0, 0), (0, 96), (3, 96)]
+
+
 def test_packing_places_every_position_once(spark):
     docs = frame(spark, [*ODD, "long " * 20_000, *("y" * n for n in range(1, 3000, 37))])
     rows = pack_documents(docs, text_bytes()).collect()
