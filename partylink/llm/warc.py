@@ -9,8 +9,8 @@ succeeded, so a task that runs again leaves no false record.
 The index sorts captures by URL with the host's labels reversed, so a site's
 pages lie together.  Every index file holds compressed blocks of ``BLOCK_LINES``
 captures and, beside it, a sparse directory with the first key of each block.
-A lookup searches the list of files, then one directory, then reads a single
-block; the record itself is one more range read.
+A lookup searches the list of files, then one directory, then reads the blocks
+that can hold the page, mostly a single one; each record is one more range read.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import base64
 import gzip
 import hashlib
 import uuid
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,18 +41,29 @@ def capture_key(url: Column) -> Column:
     return F.regexp_replace(F.concat(labels, F.lit(")"), F.coalesce(rest, F.lit(""))), r"[\s\p{Cntrl}]", "%20")
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def page_name(page_id: int | None) -> str:
+    """The URN of a page; pages without an id share ``urn:page:none``."""
+    return f"urn:page:{'none' if page_id is None else page_id}"
+
+
+def page_number(name: str) -> int | None:
+    """The page id in a URN in angle brackets."""
+    number = name.strip("<>").rpartition(":")[2]
+    return None if number == "none" else int(number)
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record, compressed as a gzip member of its own."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = END.join([b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8",
                      b"Content-Length: %d" % len(payload), b"", b""])
     body = http + payload if refers_to is None else http
-    target = "%20".join(url.split()) if url else f"urn:page:{page_id}"
+    target = "%20".join(url.split()) if url else page_name(page_id)
     head = ["WARC/1.1", "WARC-Type: " + ("response" if refers_to is None else "revisit"),
-            f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {target}", f"WARC-Date: {date}",
+            f"WARC-Record-ID: <{page_name(page_id)}>", f"WARC-Target-URI: {target}", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        head += [f"WARC-Refers-To: <{page_name(refers_to)}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     head += [f"Content-Length: {len(body)}", "", ""]
     return gzip.compress("\r\n".join(head).encode() + body + END + END, COMPRESSION, mtime=0)
@@ -71,7 +82,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     """Write all pages below ``folder`` and return ``key, page_id, file, offset, size``, a row per record.
 
     A null html is an empty payload.  Payloads shorter than ``least_bytes``
-    are never revisited.  Repeated rows each get a record.
+    are never revisited.  Repeated rows each get a record, and pages without
+    an id always hold their payload.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
@@ -108,6 +120,22 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     return pages.sparkSession.read.parquet(path)
 
 
+def index_order(key: str, page_id: int | None) -> tuple[bytes, bool, int]:
+    """Where Spark sorts a capture: keys compare by their bytes, and null pages come first."""
+    return key.encode(), page_id is not None, page_id or 0
+
+
+def index_line(values: tuple) -> str:
+    """Values between tabs; null is empty."""
+    return "\t".join("" if x is None else str(x) for x in values)
+
+
+def index_entry(line: str) -> tuple[tuple[bytes, bool, int], list[str]]:
+    """A line's place in the order and its other values."""
+    key, page_id, *rest = line.split("\t")
+    return index_order(key, int(page_id) if page_id else None), rest
+
+
 def write_index(captures: DataFrame, folder: str) -> None:
     """Sort captures by key and page into index files of compressed blocks, each with a sparse directory."""
     store, root = fs.FileSystem.from_uri(folder)
@@ -119,7 +147,7 @@ def write_index(captures: DataFrame, folder: str) -> None:
 
         def block(lines: list[tuple]) -> bytes:
             nonlocal at
-            data = gzip.compress("\n".join("\t".join(map(str, x)) for x in lines).encode(), COMPRESSION, mtime=0)
+            data = gzip.compress("\n".join(map(index_line, lines)).encode(), COMPRESSION, mtime=0)
             directory.append((lines[0][0], lines[0][1], at, len(data)))
             at += len(data)
             return data
@@ -137,8 +165,9 @@ def write_index(captures: DataFrame, folder: str) -> None:
         if out:
             out.close()
             with store.open_output_stream(f"{root}/{name}.directory") as f:
-                f.write("\n".join("\t".join(map(str, x)) for x in directory).encode())
-            yield pa.RecordBatch.from_pylist([{"key": directory[0][0], "page_id": directory[0][1], "name": name}])
+                f.write("\n".join(map(index_line, directory)).encode())
+            yield pa.RecordBatch.from_pylist([{"key": directory[0][0], "page_id": directory[0][1], "name": name}], pa.schema(
+                {"key": pa.string(), "page_id": pa.int64(), "name": pa.string()}))
 
     (captures.select("key", "page_id", "file", "offset", "size").repartitionByRange("key", "page_id")
      .sortWithinPartitions("key", "page_id").mapInArrow(run, "key string, page_id bigint, name string")
@@ -148,40 +177,43 @@ def write_index(captures: DataFrame, folder: str) -> None:
 class CaptureIndex:
     """Finds captures in the two-level index; the last directory and block stay in memory."""
 
-    def __init__(self, folder: str, files: list[tuple[str, int, str]]):
+    def __init__(self, folder: str, files: list[tuple[str, int | None, str]]):
         """``files``: first key, first page and name of each index file, in order."""
         self.store, self.root = fs.FileSystem.from_uri(folder)
         self.files = files
         self.name = self.at = None
 
-    def find(self, key: str, page_id: int) -> Iterator[tuple[str, int, int]]:
+    def read_block(self, number: int) -> dict[tuple, list[list[str]]]:
+        if self.at != number:
+            _, (at, size) = self.directory[number]
+            with self.store.open_input_file(f"{self.root}/{self.name}.gz") as f:
+                lines = gzip.decompress(f.read_at(int(size), int(at))).decode().split("\n")
+            self.block, self.at = {}, number
+            for place, capture in map(index_entry, lines):
+                self.block.setdefault(place, []).append(capture)
+        return self.block
+
+    def find(self, key: str, page_id: int | None) -> Iterator[tuple[str, int, int]]:
         """File, offset and size of the records for a key and page."""
-        # Keys compare by their bytes, as Spark sorts them.
-        wanted = key.encode(), page_id
-        i = bisect_right(self.files, wanted, key=lambda x: (x[0].encode(), x[1])) - 1
+        wanted = index_order(key, page_id)
+        i = bisect_right(self.files, wanted, key=lambda x: index_order(*x[:2])) - 1
         if i < 0:
             return
         if self.name != self.files[i][2]:
             self.name, self.at = self.files[i][2], None
             with self.store.open_input_stream(f"{self.root}/{self.name}.directory") as f:
-                lines = [x.split("\t") for x in f.read().decode().split("\n")]
-            self.directory = [((k.encode(), int(p)), int(at), int(size)) for k, p, at, size in lines]
-        j = bisect_right(self.directory, wanted, key=lambda x: x[0]) - 1
-        if self.at != j:
-            _, at, size = self.directory[j]
-            with self.store.open_input_file(f"{self.root}/{self.name}.gz") as f:
-                lines = [x.split("\t") for x in gzip.decompress(f.read_at(size, at)).decode().split("\n")]
-            self.block, self.at = {}, j
-            for k, p, *place in lines:
-                self.block.setdefault((k.encode(), int(p)), []).append(place)
-        for file, at, size in self.block.get(wanted, []):
-            yield file, int(at), int(size)
+                self.directory = [index_entry(x) for x in f.read().decode().split("\n")]
+        # Captures of one page can begin in the block before those that start with it, and fill several.
+        first = max(0, bisect_left(self.directory, wanted, key=lambda x: x[0]) - 1)
+        for j in range(first, bisect_right(self.directory, wanted, key=lambda x: x[0])):
+            for file, at, size in self.read_block(j).get(wanted, []):
+                yield file, int(at), int(size)
 
 
 def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
     """``page_id, file, offset, size`` of the records for each distinct ``key, page_id``."""
     files = sorted((tuple(r) for r in wanted.sparkSession.read.parquet(f"{folder}/index_files").select(
-        "key", "page_id", "name").collect()), key=lambda x: (x[0].encode(), x[1]))
+        "key", "page_id", "name").collect()), key=lambda x: index_order(*x[:2]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CaptureIndex(folder, files)
@@ -213,9 +245,8 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
                 revisit = fields["WARC-Type"] == "revisit"
                 if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                     raise ValueError(f"{name} is damaged at {at}")
-                number = lambda field: int(fields[field].strip("<>").rpartition(":")[2])
-                rows.append((number("WARC-Record-ID"), int(http["Content-Length"]), digest, fields["WARC-Type"],
-                             number("WARC-Refers-To") if revisit else None, None if revisit else payload))
+                rows.append((page_number(fields["WARC-Record-ID"]), int(http["Content-Length"]), digest, fields["WARC-Type"],
+                             page_number(fields["WARC-Refers-To"]) if revisit else None, None if revisit else payload))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], t) for i, t in enumerate(
                 (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()))],
                 ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])

@@ -83,3 +83,11 @@ def test_archives_round_trip(spark, scratch):
         assert got[i].payload_bytes == len((text or "").encode())
         assert got[last].payload == (text or "").encode() and got[i].payload_digest == got[last].payload_digest
     assert archive_pages(spark, pages.limit(0), scratch + "/b", "2026-01-01T00:00:00Z").count() == 0
+
+
+def test_repeated_pages_and_pages_without_id_are_all_found(spark, scratch):
+    counts = {1: 1_999, 2: 2, 3: 4_500, 4: 1, None: 3}
+    pages = spark.createDataFrame([(i, "http://a.b/", f"page {i}", "x", "y") for i, n in counts.items() for _ in range(n)], PAGES)
+    found = archive_pages(spark, pages.coalesce(1), scratch + "/a", "2026-01-01T00:00:00Z")
+    assert {(r.page_id, r.payload.decode()): r["count"] for r in found.groupBy("page_id", "payload").count().collect()} == {
+        (i, f"page {i}"): n for i, n in counts.items()}
