@@ -70,8 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     ``rules`` has ``host``, ``path`` and ``verdict``; rows with a null among
     them are no rules, and of rules for one host and path the strictest
     counts.  URLs that no rule fits get ``default`` and a null rule, as do
-    null URLs and those without ``://``.  Rows equal in id, host and path are
-    copies and give one row.
+    null URLs and those without ``://``.  There is one row per row of ``pages``.
     """
     rules = rules.select(lower_ascii(F.col("host")).alias("rule_host"), F.col("path").alias("rule_path"), "verdict").dropna()
     rules = rules.groupBy("rule_host", "rule_path").agg(F.max("verdict").alias("listed")).withColumn(
@@ -80,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     # No more than the longest path has characters.
     sizes = F.lit(sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())).cast("array<int>")
 
-    urls = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    # The row number keeps pages apart that have the same id, or none.
+    urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     labels = F.split("host", r"\.")
     endings = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
@@ -88,10 +88,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     keys = F.flatten(F.transform(endings, lambda host: F.transform(starts, lambda path: F.concat(host, F.lit("\n"), path))))
     passing = F.filter(keys, lambda k: F.element_at(words, _block(k) + 1).bitwiseAND(_mask(k)) == _mask(k))
 
-    hits = urls.select("id", "host", "path", F.explode_outer(passing).alias("key")).join(rules, "key", "left")
+    hits = urls.select("row", "id", "host", "path", F.explode_outer(passing).alias("key")).join(rules, "key", "left")
     best = F.max(F.when(F.col("listed").isNotNull(), F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("size"), F.length("rule_host").alias("host_size"),
         F.concat("rule_host", "rule_path").alias("rule"), F.col("listed"))))
-    return hits.groupBy("id", "host", "path").agg(best.alias("best")).select(
+    return hits.groupBy("row", "id", "host", "path").agg(best.alias("best")).select(
         F.col("id").alias(id_col), "host", "path", F.col("best.rule").alias("rule"),
         F.coalesce("best.listed", F.lit(default)).alias("verdict"))

@@ -68,6 +68,8 @@ def test_longest_url_rule_wins(spark):
     got = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert got == dict(enumerate(cases.values()))
     assert judge_urls(pages.limit(0), rules).count() == 0
+    repeated = pages.where("page_id < 2").withColumn("page_id", F.lit(None).cast("long"))
+    assert judge_urls(repeated.union(repeated), rules).count() == 4  # every page is judged
     assert judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(cases)
 
 
