@@ -32,7 +32,6 @@ from partylink.llm.texts import make_room, slices, tokenizer_file
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_WORD = 32
-LONGEST_PIECE = 12
 # Words computed in one numpy step, and distinct words counted before they are turned into pieces.
 WORDS_AT_ONCE = 20_000
 WORDS_HELD = 200_000
@@ -57,8 +56,9 @@ class PieceLattice:
     LOW = np.uint64((1 << LOW_BITS) - 1)
 
     def __init__(self, path: str):
-        pieces = dict.fromkeys(p.lower() for p in read_pieces(path) if len(p) <= LONGEST_PIECE)
+        pieces = dict.fromkeys(p.lower() for p in read_pieces(path))
         self.pieces = [p for p in pieces if p.removeprefix(MARK).isalpha() or p == MARK]
+        self.longest = max(map(len, self.pieces))
         keys = np.concatenate([self.hashes([p])[(0, len(p))] for p in self.pieces])
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
@@ -76,7 +76,7 @@ class PieceLattice:
         with np.errstate(over="ignore"):
             for start in range(codes.shape[1]):
                 h = np.zeros(len(words), np.uint64)
-                for length in range(1, min(LONGEST_PIECE, codes.shape[1] - start) + 1):
+                for length in range(1, min(self.longest, codes.shape[1] - start) + 1):
                     h = (h + codes[:, start + length - 1] + np.uint64(1)) * self.BASE
                     h ^= h >> np.uint64(29)
                     out[start, length] = h

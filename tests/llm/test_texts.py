@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from partylink.llm.language_id import UNDETERMINED, identify_languages, learn_languages
+from partylink.llm.language_id import UNDETERMINED, PieceLattice, identify_languages, learn_languages
 from partylink.llm.near_duplicates import near_duplicates
 from partylink.llm.packing import pack, pack_documents, text_bytes
 from partylink.llm.piece_counts import MARK, PieceCounter, count_pieces, read_pieces
@@ -71,6 +71,12 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in nothing} == {UNDETERMINED} and len(nothing) == 5
 
 
+def test_long_pieces_take_part():
+    pieces = PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    number = pieces.pieces.index(MARK + "international")
+    assert pieces.find([MARK + "international"])[0, 14][0] == number
+
+
 def components_by_all_pairs(texts, words, percent):
     sets = []
     for text in texts:
