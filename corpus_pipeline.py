@@ -28,11 +28,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; of rows that share its id, one stays."""
+    """Keep one document of each group of near duplicates, whatever ids its rows have."""
     folder = work_folder(spark, "distinct_documents")
-    near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped")).distinct().write.parquet(folder)
-    dropped = spark.read.parquet(folder)
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    # Row numbers are written, so that they stay the same in every later read.
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    found = near_duplicates(rows.select("key", "row.doc_id", "row.text"), key_col="key")
+    found.where("NOT kept").select("key").write.parquet(f"{folder}/dropped")
+    return rows.join(spark.read.parquet(f"{folder}/dropped"), "key", "left_anti").select("row.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     ["doc", "row", "text_hash", "n", "node", "keys", "bits"])
 
     key = docs.schema["doc"].dataType.simpleString()
-    return docs.select("doc", F.monotonically_increasing_id().alias("row"), "text_hash", "text").mapInArrow(
+    return docs.select("doc", "row", "text_hash", "text").mapInArrow(
         run, f"doc {key}, row bigint, text_hash bigint, n bigint, node binary, keys array<bigint>, bits array<bigint>")
 
 
@@ -210,7 +210,7 @@ class NearDuplicates:
             & (equal_groups("bits_a", "bits_b", self.size) >= least_equal(self.percent))).select("a", "b")
 
     def components(self) -> DataFrame:
-        """``doc, n, component, kept``, a row per document."""
+        """``doc, row, n, component, kept``, a row per document."""
         spread = self.nodes.select("node", "n", F.explode("keys").alias("key"))
         shared = spread.groupBy("key").agg(
             F.min("node").alias("first"), F.max("node").alias("last"),
@@ -234,7 +234,7 @@ class NearDuplicates:
         by_node = named.join(first, "label").select(
             "node", F.col("first.doc").alias("component"), F.col("first.row").alias("kept_row"))
         return self.sketches.select("doc", "row", "n", "node").join(by_node, "node", "left").select(
-            "doc", "n", F.coalesce("component", "doc").alias("component"),
+            "doc", "row", "n", F.coalesce("component", "doc").alias("component"),
             (F.col("kept_row").isNull() | (F.col("row") == F.col("kept_row"))).alias("kept"))
 
     def between_components(self, members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -303,7 +303,7 @@ def joining_links(sets: list[np.ndarray], label: np.ndarray, percent: int) -> li
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+                    words: int = WORDS, percent: int = PERCENT, key_col: str | None = None) -> DataFrame:
     """``id, n_shingles, component_id, kept``: groups of documents linked by similar shingle sets.
 
     Two documents are linked if their common shingles make up at least
@@ -313,10 +313,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stays alone.  There is one row per row of ``docs``: repeated rows are copies
     of each other, and a null id is never kept if its group has another.
     ``component_id`` is null only for groups in which no row has an id.
+    ``key_col`` names a column of whole numbers that tell the rows apart; it
+    decides between rows with equal ids and is added to the result.
     Only upper-case A-Z is folded, and words end at ASCII white space.
     """
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
-                       F.xxhash64(F.col(text_col)).alias("text_hash"))
+                       F.xxhash64(F.col(text_col)).alias("text_hash"),
+                       (F.col(key_col) if key_col else F.monotonically_increasing_id()).alias("row"))
     found = NearDuplicates(rows, words, percent).components()
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
-                        F.col("component").alias("component_id"), "kept")
+                        F.col("component").alias("component_id"), "kept",
+                        *([F.col("row").alias(key_col)] if key_col else []))

@@ -9,3 +9,11 @@ def test_pipeline_keeps_most_documents_and_packs_each_once(spark, root):
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * total < kept < total
     assert packed.groupBy("doc_id", "start").count().where("count > 1").isEmpty()
+
+
+def test_near_duplicates_are_removed_by_row(spark, root):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "v"]), " ".join(reversed(words))
+    docs = spark.createDataFrame([(1, text), (2, near), (2, other), (3, "same"), (3, "same")], "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, root).collect()
+    assert sorted(map(tuple, kept)) == [(1, text), (2, other), (3, "same")]
