@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylink.llm.language_id import UNDETERMINED, identify_languages, learn_languages
+from partylink.llm.language_id import fitting_texts, identify_languages, learn_languages
 from partylink.llm.near_duplicates import near_duplicates
 from partylink.llm.packing import pack_documents, text_bytes
 from partylink.llm.site_quality import judge_quality
@@ -22,9 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CERTAIN)).select("row.*")
+    """Drop documents without letters, those in no known language and those whose language stays unclear."""
+    folder = work_folder(spark, "known_languages")
+    identify_languages(docs, learn_languages(docs)).write.parquet(folder)
+    return fitting_texts(spark.read.parquet(folder)).where(F.col("score") >= LEAST_CERTAIN).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,10 @@ WORDS_HELD = 200_000
 # Probability of a character that no piece covers, and pieces added to each language's counts.
 UNKNOWN = 1e-7
 SMOOTHING = 0.1
+# A text fits if it is no further below the median than this many times the distance of the lowest twentieth,
+# and that distance counts as LEAST_SPREAD (in log-likelihood a character) where few or equal texts show less.
+OUTLYING = 4
+LEAST_SPREAD = 0.1
 
 
 def words_of(text: str) -> list[str]:
@@ -178,8 +182,11 @@ class LanguageModel:
         self.likelihoods[first:last] = likelihoods
         self.known.update(zip(words, range(first, last)))
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and posterior probability of each text, with all languages equally likely beforehand."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float | None], list[int]]:
+        """Language, posterior probability, log-likelihood per character and number of words of each text.
+
+        All languages are equally likely beforehand.
+        """
         pieces = lattice(tokenizer_file(self.path, VOCABULARY))
         cut = [words_of(t) if t else [] for t in texts]
         new = set().union(*cut) - self.known.keys()
@@ -189,18 +196,20 @@ class LanguageModel:
         if self.languages:
             for words in pieces.by_length(new):
                 self.remember(words, pieces.likelihood(words, self.weights))
-        names, scores = [], []
+        names, scores, fits = [], [], []
         for words in cut:
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
+                fits.append(None)
                 continue
             rows = np.fromiter(map(self.known.__getitem__, words), np.intp, len(words))
             total = self.likelihoods[rows].sum(axis=0)
             best = int(total.argmax())
             names.append(self.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
-        return names, scores
+            fits.append(float(total[best] / (len(words) + sum(map(len, words)))))
+        return names, scores, fits, list(map(len, cut))
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -243,11 +252,14 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                        row: Column | None = None) -> DataFrame:
-    """``row, lang_pred, score``: the language of every whole text and its probability.
+    """``row, lang_pred, score, fit, words``: the language of every whole text and its probability.
+
+    ``fit`` is the text's log-likelihood per character in that language, and
+    ``words`` the number of its words.
 
     ``row`` is a struct of what to carry along, by default all columns of
     ``docs``, so their names never clash with the result's.  A text that is
-    null or has no letter gets ``und`` and 0.
+    null or has no letter gets ``und``, 0 and a null ``fit``.
     """
     rows = docs.select((F.struct("*") if row is None else row).alias("row"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -255,12 +267,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                names, scores = shared.value.predict(part.column("text").to_pylist())
+                names, scores, fits, words = shared.value.predict(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                    ["row", "lang_pred", "score"])
+                    [part.column("row"), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                     pa.array(fits, pa.float64()), pa.array(words, pa.int64())],
+                    ["row", "lang_pred", "score", "fit", "words"])
+
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, "
+                           "fit double, words bigint")
 
-    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+
+def fitting_texts(found: DataFrame, lang: str = "row.lang") -> DataFrame:
+    """The rows of ``identify_languages`` whose text reads like those labelled with its language.
+
+    The probability only compares languages, so a text in none of them can
+    have a high one; its likelihood is far below that of the labelled texts.
+    Short texts vary more and are given more room.
+    """
+    usual = found.where(F.col(lang) == F.col("lang_pred")).groupBy(F.col("lang_pred").alias("of")).agg(
+        F.percentile_approx("fit", [0.05, 0.5]).alias("fits"), F.percentile_approx("words", 0.5).alias("usual_words"))
+    spread = F.greatest(F.col("fits")[1] - F.col("fits")[0], F.lit(LEAST_SPREAD))
+    room = OUTLYING * spread * F.sqrt(F.greatest(F.col("usual_words") / F.col("words"), F.lit(1.0)))
+    return found.join(F.broadcast(usual), F.col("lang_pred") == F.col("of"), "left").where(
+        F.col("fit").isNotNull() & F.coalesce(F.col("fit") >= F.col("fits")[1] - room, F.lit(True))).select(found.columns)
 
 
 def held_out(id_col: str = "doc_id") -> Column:
