@@ -11,6 +11,8 @@ The survivors' cosines are computed from the original vectors.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -97,12 +99,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed:
     rows = usable(vectors, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
     total = rows.count()
     share = min(1.0, SAMPLE / max(total, 1))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(share * (1 << 20))).select("vector").limit(2 * SAMPLE).toArrow()
+    # Copies are sampled together and count once, or they would take up many of the centres.
+    some = rows.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = some.select("vector").distinct().limit(2 * SAMPLE).toArrow()
     if not len(sample):
         sample = rows.select("vector").limit(SAMPLE).toArrow()
     lists = Lists(matrix(sample.column("vector"), float), total) if len(sample) else None
-    # A query looks through lists until they hold at least k others, so few rows are all scanned.
-    probes = 0 if lists is None else len(lists.centres) if total <= 1_000 else max(1, round(probed * len(lists.centres)))
+    probes = max(1, math.ceil(probed * len(lists.centres))) if lists else 0
     parts = max(1, -(-total // LIST_ROWS))
 
     def assign(count: int):

@@ -3,8 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's likelihood is the sum over all ways to cut it into pieces, which the
 forward algorithm computes; a text's is the product over its words.  Words
-are runs of letters in lower case with a mark in front, and longer runs than
-``LONGEST_WORD`` are read in parts.
+are runs of letters in lower case with a mark in front, however long.
 
 Learning counts pieces by their posterior expectation (forward and backward)
 under a distribution that falls with the piece's rank in the vocabulary, over
@@ -12,7 +11,9 @@ all labelled texts, and sums the counts by language with a grouped
 aggregation.  What reaches the driver is one number per language and piece.
 
 Distinct words of a batch are computed together, one numpy step per pair of
-positions, and remembered in a bounded cache of the worker.
+positions, and remembered in a bounded cache of the worker.  Runs of more than
+``LONG`` letters, as in scripts without spaces, are computed each on their own,
+with logarithms so that no length is too much, and not remembered.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from partylink.llm.texts import make_room, slices, tokenizer_file
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
-LONGEST_WORD = 32
+LONG = 32
 # Words computed in one numpy step, and distinct words counted before they are turned into pieces.
 WORDS_AT_ONCE = 20_000
 WORDS_HELD = 200_000
@@ -45,11 +46,30 @@ LEAST_SPREAD = 0.1
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case runs of letters, cut into parts of at most ``LONGEST_WORD``."""
-    words = WORD.findall(text.lower())
-    if len(text) > LONGEST_WORD and words and max(map(len, words)) > LONGEST_WORD:
-        words = [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
-    return words
+    """Lower-case runs of letters."""
+    return WORD.findall(text.lower())
+
+
+def log_reach(edges: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed probability of all ways to each position.
+
+    ``edges[end, back]`` holds the probability, by language, of the piece that
+    starts ``back + 1`` positions before ``end``.
+    """
+    size, longest, columns = edges.shape
+    # The latest positions first, all on one scale that follows their fall.
+    near, scale = np.zeros((longest, columns)), np.zeros(columns)
+    near[0] = 1
+    out = np.zeros((size, columns))
+    for end in range(1, size):
+        now = (near * edges[end]).sum(axis=0)
+        near[1:] = near[:-1]
+        near[0] = now
+        out[end] = np.log(now) + scale
+        if now.min() < 1e-150:
+            near /= now
+            scale += np.log(now)
+    return out
 
 
 class PieceLattice:
@@ -132,10 +152,50 @@ class PieceLattice:
             reach[start + length] += reach[start] * edges[start, length][1]
         return reach
 
+    def pieces_by_end(self, word: str) -> np.ndarray:
+        """``[end, back]``: number of the piece of a word, marked in front, that ends there and is ``back + 1`` long."""
+        codes = np.frombuffer((MARK + word).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        out = np.full((len(codes) + 1, self.longest), len(self.pieces))
+        h = np.zeros(len(codes), np.uint64)
+        for back in range(min(self.longest, len(codes))):
+            h = (h[:len(codes) - back] + codes[back:] + np.uint64(1)) * self.BASE
+            h ^= h >> np.uint64(29)
+            at = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
+            out[back + 1:, back] = np.where(self.keys[at] == h, self.order[at], len(self.pieces))
+        return out
+
+    @staticmethod
+    def weighed(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        edges = weights[found]
+        edges[:, 0] = np.maximum(edges[:, 0], UNKNOWN)
+        return edges
+
+    def long_likelihood(self, word: str, weights: np.ndarray) -> np.ndarray:
+        """As ``likelihood``, for one word of any length."""
+        return log_reach(self.weighed(self.pieces_by_end(word), weights))[-1]
+
+    def add_long(self, word: str, times: int, total: np.ndarray) -> None:
+        """Add the expected counts of a long word's pieces."""
+        found = self.pieces_by_end(word)
+        p = self.weighed(found, self.start[:, None])
+        size, longest = found.shape
+        reach = log_reach(p)[:, 0]
+        # The same from the other end: a piece that ends at e and is n long starts there at size - 1 - e.
+        mirror = np.zeros_like(p)
+        for back in range(min(longest, size - 1)):
+            mirror[back + 1:, back] = p[back + 1:, back][::-1]
+        rest = log_reach(mirror)[::-1, 0]
+        for back in range(min(longest, size - 1)):
+            with np.errstate(divide="ignore"):
+                share = np.exp(reach[:size - back - 1] + np.log(p[back + 1:, back, 0]) + rest[back + 1:] - reach[-1])
+            total += np.bincount(found[back + 1:, back], share * times, len(total))
+
     def expected_counts(self, counts: dict[str, int]) -> np.ndarray:
         """How often each piece is expected in these words, over all segmentations."""
         total = np.zeros(len(self.pieces) + 1)
-        for words in self.by_length(counts):
+        for word in [w for w in counts if len(w) > LONG]:
+            self.add_long(word, counts[word], total)
+        for words in self.by_length([w for w in counts if len(w) <= LONG]):
             times = np.array([counts[w] for w in words], float)
             size, edges = self.edges(words, self.start[:, None])
             reach = self.forward(len(words), size, edges, 1)
@@ -189,22 +249,25 @@ class LanguageModel:
         """
         pieces = lattice(tokenizer_file(self.path, VOCABULARY))
         cut = [words_of(t) if t else [] for t in texts]
-        new = set().union(*cut) - self.known.keys()
+        short = [[w for w in words if len(w) <= LONG] for words in cut]
+        new = set().union(*short) - self.known.keys()
         if make_room(self.known, len(new)):
             self.forget()
-            new = set().union(*cut)
+            new = set().union(*short)
         if self.languages:
             for words in pieces.by_length(new):
                 self.remember(words, pieces.likelihood(words, self.weights))
         names, scores, fits = [], [], []
-        for words in cut:
+        for words, kept in zip(cut, short):
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 names.append(UNDETERMINED)
                 scores.append(0.0)
                 fits.append(None)
                 continue
-            rows = np.fromiter(map(self.known.__getitem__, words), np.intp, len(words))
+            rows = np.fromiter(map(self.known.__getitem__, kept), np.intp, len(kept))
             total = self.likelihoods[rows].sum(axis=0)
+            if len(kept) < len(words):
+                total = total + sum(pieces.long_likelihood(w, self.weights) for w in words if len(w) > LONG)
             best = int(total.argmax())
             names.append(self.languages[best])
             scores.append(float(1 / np.exp(total - total[best]).sum()))
@@ -277,19 +340,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                            "fit double, words bigint")
 
 
-def fitting_texts(found: DataFrame, lang: str = "row.lang") -> DataFrame:
-    """The rows of ``identify_languages`` whose text reads like those labelled with its language.
+def with_known(found: DataFrame, lang: str = "row.lang") -> DataFrame:
+    """Add ``known`` to the rows of ``identify_languages``: whether the text reads like those labelled with its language.
 
     The probability only compares languages, so a text in none of them can
     have a high one; its likelihood is far below that of the labelled texts.
-    Short texts vary more and are given more room.
+    Short texts vary more and are given more room.  A text without letters is
+    never known.
     """
     usual = found.where(F.col(lang) == F.col("lang_pred")).groupBy(F.col("lang_pred").alias("of")).agg(
         F.percentile_approx("fit", [0.05, 0.5]).alias("fits"), F.percentile_approx("words", 0.5).alias("usual_words"))
     spread = F.greatest(F.col("fits")[1] - F.col("fits")[0], F.lit(LEAST_SPREAD))
     room = OUTLYING * spread * F.sqrt(F.greatest(F.col("usual_words") / F.col("words"), F.lit(1.0)))
-    return found.join(F.broadcast(usual), F.col("lang_pred") == F.col("of"), "left").where(
-        F.col("fit").isNotNull() & F.coalesce(F.col("fit") >= F.col("fits")[1] - room, F.lit(True))).select(found.columns)
+    known = F.col("fit").isNotNull() & F.coalesce(F.col("fit") >= F.col("fits")[1] - room, F.lit(True))
+    return found.join(usual, F.col("lang_pred") == F.col("of"), "left").select(*found.columns, known.alias("known"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partylink.llm.texts import CACHE_WORDS, slices
+from partylink.llm.texts import CACHE_WORDS, LONG_WORD, slices
 from partylink.operators.components import connected_components
 from partylink.session import work_folder
 
@@ -57,9 +57,11 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
+        h = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = h
         return h
 
 
@@ -114,12 +116,6 @@ def least_equal(percent: int) -> int:
     return math.floor(size * expected - MARGIN * math.sqrt(size * expected * (1 - expected)))
 
 
-def similarity(equal, size: int):
-    """Estimated Jaccard similarity from the number of equal groups of low bits out of ``size``."""
-    chance = 0.5 ** BITS
-    return (equal / size - chance) / (1 - chance)
-
-
 def equal_groups(a: str, b: str, size: int) -> Column:
     """Number of minima whose low bits agree, from two signature columns."""
     words = math.ceil(size / 64)

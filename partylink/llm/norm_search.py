@@ -54,9 +54,8 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: i
     def keep(rows: np.ndarray, found_ids: np.ndarray, scores: np.ndarray) -> None:
         all_ids = np.hstack([best_ids[rows], np.broadcast_to(found_ids, scores.shape)])
         scores = np.hstack([best[rows], scores])
-        # Best first and ties to smaller ids; free places come last.
-        top = np.lexsort((all_ids, all_ids < 0, -scores.astype(np.float64) if abs(scores[scores > -LONG]).max(initial=0) < 2**53
-                          else [[-int(x) for x in r] for r in scores]), axis=1)[:, :k]
+        # Best first and ties to smaller ids; free places come last.  ~x falls as x grows, without overflow.
+        top = np.lexsort((all_ids, all_ids < 0, ~scores), axis=1)[:, :k]
         best_ids[rows], best[rows] = np.take_along_axis(all_ids, top, 1), np.take_along_axis(scores, top, 1)
 
     for start in range(0, len(vectors), BUCKET):

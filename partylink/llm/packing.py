@@ -108,7 +108,8 @@ def pack_documents(docs: DataFrame, length: Column, id_col: str = "doc_id",
     whole = F.floor(F.col("size") / most).cast("bigint")
     full = rows.where(F.col("size") >= most).select("id", F.explode(F.sequence(F.lit(0).cast("bigint"), whole - 1)).alias("k")).select(
         "id", (F.col("k") * most).alias("start"), F.lit(most).cast("bigint").alias("length"),
-        F.concat_ws("-", F.lit("full"), "id", "k").alias("sequence_id"), F.lit(most).alias("sequence_length"),
+        # Each row fills a sequence of its own, whatever its id.
+        F.concat_ws("-", F.lit("full"), F.monotonically_increasing_id()).alias("sequence_id"), F.lit(most).alias("sequence_length"),
         F.lit(0).cast("bigint").alias("position"))
     rest = rows.select("id", (whole * most).alias("start"), (F.col("size") % most).alias("length")).where("length > 0")
     shards = max(1, -(-rest.count() // shard_pieces))

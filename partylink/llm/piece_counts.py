@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partylink.llm.texts import make_room, slices, tokenizer_file
+from partylink.llm.texts import Remembered, slices, tokenizer_file
 
 VOCABULARY = "piece_bpe_32k.model"
 MARK = "▁"
@@ -55,7 +55,7 @@ class PieceCounter:
         self.matches.make_automaton()
         self.unknown = min(pieces.values()) - UNKNOWN_PENALTY
         self.single = {p for p in pieces if len(p) == 1}
-        self.counts: dict[str, int] = {}
+        self.counts: Remembered[str, int] = Remembered()
 
     def count(self, unit: str) -> int:
         """Number of pieces on the best path through ``unit``."""
@@ -85,10 +85,7 @@ class PieceCounter:
     def count_texts(self, texts: list[str | None]) -> list[int]:
         """Number of pieces of each text; 0 for a null or empty one."""
         cut = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = set().union(*cut) - self.counts.keys()
-        if make_room(self.counts, len(new)):
-            new = set().union(*cut)
-        self.counts.update((u, self.count(u)) for u in new)
+        self.counts.update((u, self.count(u)) for u in self.counts.unknown(set().union(*cut)))
         return [sum(map(self.counts.__getitem__, units)) for units in cut]
 
 

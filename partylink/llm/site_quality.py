@@ -50,8 +50,11 @@ class QualityModel:
             return
         some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= (1 << 20) * LABELS / sum(kinds.values()))
         some = self.features(some).persist()
-        self.words = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=WORDS, minDF=LEAST_DOCUMENTS,
-                                     binary=True).fit(some) if some.count() >= 10 * LEAST_DOCUMENTS else None
+        # Of few documents a word must be in a tenth, and in two at least.
+        least = min(LEAST_DOCUMENTS, max(2, some.count() // 10))
+        known = some.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= least)
+        self.words = None if known.isEmpty() else CountVectorizer(
+            inputCol="words", outputCol="counts", vocabSize=WORDS, minDF=least, binary=True).fit(some)
         self.model = LogisticRegression(featuresCol="features", labelCol="good", regParam=0.002,
                                         elasticNetParam=1.0, maxIter=40).fit(
             self.vectors(some))
@@ -83,17 +86,17 @@ def _logit(p) -> Column:
     return F.log(p / (1 - p))
 
 
-def _strength(groups: DataFrame, total: Column | float) -> float:
-    """Documents that the average above counts for, from the spread between groups (method of moments)."""
+def _strength(groups: DataFrame, above: Column) -> float:
+    """Documents that the average ``above`` each group counts for, from how far groups lie from it (method of moments)."""
     low, high = STRENGTH
-    p = F.col("sum") / F.col("n")
-    r = groups.where("n > 1").agg(F.sum("n").alias("n"), F.count("*").alias("k"), F.sum(p * F.col("n")).alias("s"),
-                                  F.sum(p * p * F.col("n")).alias("ss")).first()
+    p, size = F.col("sum") / F.col("n"), F.col("n")
+    r = groups.where("n > 1").agg(
+        F.sum(size).alias("n"), F.count("*").alias("k"), F.sum(above * (1 - above) * size).alias("within"),
+        F.sum(above * (1 - above)).alias("chance"), F.sum((p - above) ** 2 * size).alias("apart")).first()
     if not r["k"] or r["k"] < 2:
         return high
-    mean = r["s"] / r["n"]
-    between = r["ss"] / r["n"] - mean * mean - mean * (1 - mean) * r["k"] / r["n"]
-    return min(high, max(low, mean * (1 - mean) / between - 1)) if between > 0 else high
+    between = (r["apart"] - r["chance"]) / r["n"]
+    return min(high, max(low, r["within"] / r["n"] / between - 1)) if between > 0 else high
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,21 +129,21 @@ def judge_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         "outcome", F.coalesce(F.col("good").cast("double"), "evidence"))
     judged.groupBy("site", "section").agg(F.sum("outcome").alias("sum"), F.count("*").alias("n")).write.parquet(folder + "/sections")
     sections = docs.sparkSession.read.parquet(folder + "/sections")
-    sites = sections.groupBy("site").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"))
-    total = sites.agg(F.sum("sum") / F.sum("n")).first()[0] or 0.5
-    by_site, by_section = _strength(sites, total), _strength(sections, total)
-    site_score = (F.col("site_sum") + by_site * total) / (F.col("site_n") + by_site)
-    scored = sections.alias("a").join(
-        sites.select(F.col("site").alias("s"), F.col("sum").alias("site_sum"), F.col("n").alias("site_n")),
-        F.col("site").eqNullSafe(F.col("s"))).select(
-            F.col("site").alias("of_site"), F.col("section").alias("of_section"), "sum", "n", site_score.alias("site_score"))
-    scored.write.parquet(folder + "/scored")
+    sites = sections.groupBy("site").agg(F.sum("sum").alias("site_sum"), F.sum("n").alias("site_n"))
+    total = sites.agg(F.sum("site_sum") / F.sum("site_n")).first()[0] or 0.5
+    sections.alias("a").join(sites.select(F.col("site").alias("s"), "site_sum", "site_n"), F.col("site").eqNullSafe(F.col("s"))).select(
+        F.col("site").alias("of_site"), F.col("section").alias("of_section"), "sum", "n", "site_sum", "site_n",
+    ).write.parquet(folder + "/scored")
     scored = docs.sparkSession.read.parquet(folder + "/scored")
-
-    found = evidence.join(scored, F.col("site").eqNullSafe(F.col("of_site"))
-                          & F.col("section").eqNullSafe(F.col("of_section")), "left")
-    others = F.greatest(F.col("sum") - F.col("evidence"), F.lit(0.0))
-    section_score = (others + by_section * F.col("site_score")) / (F.col("n") - 1 + by_section)
+    by_site = _strength(sites.select(F.col("site_sum").alias("sum"), F.col("site_n").alias("n")), F.lit(float(total)))
+    by_section = _strength(scored, F.col("site_sum") / F.col("site_n"))
+
+    found = judged.join(scored, F.col("site").eqNullSafe(F.col("of_site"))
+                        & F.col("section").eqNullSafe(F.col("of_section")), "left")
+    # The document's own outcome is left out of both records.
+    others = lambda c: F.greatest(F.col(c) - F.col("outcome"), F.lit(0.0))
+    site_score = (others("site_sum") + by_site * total) / (F.col("site_n") - 1 + by_site)
+    section_score = (others("sum") + by_section * site_score) / (F.col("n") - 1 + by_section)
     shifted = _logit(F.col("evidence")) + _logit(section_score) - _logit(F.lit(float(total)))
     return found.select("row", "evidence", section_score.alias("site_score"), (1 / (1 + F.exp(-shifted))).alias("score")).withColumn(
         "kept", F.col("score") >= lowest)

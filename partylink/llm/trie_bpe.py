@@ -14,17 +14,20 @@ results are remembered per piece in a bounded cache of the worker.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partylink.llm.texts import make_room, slices, tokenizer_file
+from partylink.llm.texts import Remembered, make_room, slices, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 # White space that every stage of the tokenizer drops between words.
@@ -56,7 +59,9 @@ class TrieBpe:
         self.longest = max(map(len, self.vocab))
         self.spelled: dict[int, list[int]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, tuple[bytes, str]] = {}
+        # Ids and decoded text, by word and by piece of text between white space.
+        self.words: Remembered[str, tuple[bytes, str]] = Remembered()
+        self.pieces: Remembered[str, tuple[bytes, str]] = Remembered()
 
     def symbols(self, token_id: int) -> list[int]:
         """The single-character tokens that a token was merged from."""
@@ -87,40 +92,42 @@ class TrieBpe:
             [s for t in [*before, right] for s in self.symbols(t)]) == [*before, right]
         return self.apart[left, right]
 
-    def last_token(self, word: str, end: int, path: list[tuple[int, int]], suffix: str = "") -> tuple[int, int]:
-        """``(token, start)`` of the last token of ``word[:end]``, given the states of shorter prefixes.
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """Token ids of distinct words, which are visited as a trie, depth first.
 
-        Only one candidate is valid, so the order of trying them doesn't matter; short ones are most often right.
+        ``path`` holds for each prefix of the current word its last token and
+        where that starts.  Only one candidate is valid, so the order of trying
+        them doesn't matter; short ones are most often right.
         """
-        vocab, apart = self.vocab, self.apart
-        for start in range(end - 1, max(0, end - self.longest) - 1, -1):
-            token = vocab.get(word[start:end] + suffix)
-            if token is not None:
-                left = path[start][0]
-                known = apart.get((left, token))
-                if known or known is None and self.stays_apart(left, token):
-                    return token, start
-        raise ValueError(f"the vocabulary cannot spell {word!r}")
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of distinct words, which are visited as a trie, depth first."""
         out: dict[str, list[int]] = {}
+        vocab, apart, longest, suffix = self.vocab, self.apart, self.longest, self.suffix
         before, path = "", [(-1, -1)]
         for word in sorted(words):
-            shared, most = 0, min(len(before), len(word), len(path))
+            size = len(word)
+            shared, most = 0, min(len(before), size, len(path) - 1)
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del path[shared + 1:]
             # A word's last character carries the suffix, so it's no step of the shared path.
-            inner = len(word) - 1 if self.suffix else len(word)
-            for end in range(len(path), inner + 1):
-                path.append(self.last_token(word, end, path))
-            token, start = self.last_token(word, len(word), path, self.suffix) if self.suffix else path[len(word)]
+            del path[min(shared, size - 1) + 1:]
+            for end in range(len(path), size + 1):
+                ending = suffix if end == size else ""
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
+                    token = vocab.get(word[start:end] + ending)
+                    if token is not None:
+                        left = path[start][0]
+                        known = apart.get((left, token))
+                        if known or known is None and self.stays_apart(left, token):
+                            path.append((token, start))
+                            break
+                else:
+                    raise ValueError(f"the vocabulary cannot spell {word!r}")
+            token, start = path.pop() if suffix else path[size]
             ids = [token]
             while start > 0:
                 token, start = path[start]
                 ids.append(token)
-            out[word] = ids[::-1]
+            ids.reverse()
+            out[word] = ids
             before = word
         return out
 
@@ -128,28 +135,50 @@ class TrieBpe:
         """The text of token ids: this kind of file has no decoder, so tokens are joined by spaces."""
         return " ".join([self.tokens[i] for i in ids])
 
+    def split(self, pieces: list[str]) -> list[list[str]]:
+        """Words of pieces without white space, from one call for all of them."""
+        line = self.normalize(" ".join(pieces))
+        sizes = list(map(len, line.split(" ")))
+        if len(sizes) != len(pieces):
+            # The normalizer made or dropped white space, so the pieces can't be told apart.
+            return [[w for w, _ in self.pre_tokenize(self.normalize(p))] for p in pieces]
+        ends = accumulate(n + 1 for n in sizes)
+        out, own, end = [], [], next(ends)
+        for word, (start, _) in self.pre_tokenize(line):
+            while start >= end:
+                out.append(own)
+                own, end = [], next(ends)
+            own.append(word)
+        return [*out, own, *([] for _ in ends)]
+
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces without white space that are not in the cache."""
-        parts: dict[str, list] = {}
-        for piece in pieces:
-            runs = self.split_added.split(piece) if self.split_added and "<" in piece else [piece]
-            parts[piece] = [self.added[r] if r in self.added else
-                            [w for w, _ in self.pre_tokenize(self.normalize(r))] for r in runs if r]
-        ids_of = self.encode_words({w for runs in parts.values() for r in runs if isinstance(r, list) for w in r})
-        for piece, runs in parts.items():
-            ids = [i for r in runs for i in ([r] if isinstance(r, int) else [i for w in r for i in ids_of[w]])]
-            self.pieces[piece] = array("I", ids).tobytes(), self.decode(ids)
+        plain = [p for p in pieces if "<" not in p and len(p.split()) == 1]
+        parts: dict[str, list[str]] = dict(zip(plain, self.split(plain)))
+        for piece in pieces - parts.keys():
+            runs = self.split_added.split(piece) if self.split_added else [piece]
+            # A space, which no word holds, marks special tokens.
+            parts[piece] = [w for r in runs if r for w in (
+                [" " + r] if r in self.added else [w for w, _ in self.pre_tokenize(self.normalize(r))])]
+        # Pieces differ in case and punctuation, so they have far fewer words.
+        new = self.words.unknown({w for words in parts.values() for w in words})
+        special = {w for w in new if w[0] == " "}
+        for word, ids in chain(((w, [self.added[w[1:]]]) for w in special), self.encode_words(new - special).items()):
+            self.words[word] = array("I", ids).tobytes(), self.decode(ids)
+        for piece, words in parts.items():
+            if len(words) == 1:
+                self.pieces[piece] = self.words[words[0]]
+            else:
+                found = [self.words[w] for w in words]
+                self.pieces[piece] = b"".join([x[0] for x in found]), " ".join([x[1] for x in found])
 
     def encode_texts(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
         """For each text its ids as little-endian 32-bit integers, and the decoded text."""
         cut = [GAP.split(t) if t else [] for t in texts]
-        new = set().union(*cut) - self.pieces.keys()
-        if make_room(self.pieces, len(new)):
-            new = set().union(*cut)
-        self.learn(new)
+        self.learn(self.pieces.unknown(set().union(*cut)))
         for pieces in cut:
-            found = [x for x in map(self.pieces.__getitem__, pieces) if x[0]]
-            yield b"".join([x[0] for x in found]), " ".join([x[1] for x in found])
+            found = list(map(self.pieces.__getitem__, pieces))
+            yield b"".join(map(itemgetter(0), found)), " ".join(filter(None, map(itemgetter(1), found)))
 
 
 _encoders: dict[str, TrieBpe] = {}
@@ -159,6 +188,8 @@ def encoder(path: str) -> TrieBpe:
     """The worker's encoder for a file, built once."""
     if path not in _encoders:
         _encoders[path] = TrieBpe(path)
+        # The caches hold very many small objects and no cycles, which frequent collections would scan in vain.
+        gc.set_threshold(500_000, 20, 20)
     return _encoders[path]
 
 

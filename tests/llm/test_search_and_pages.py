@@ -93,3 +93,11 @@ def test_repeated_pages_and_pages_without_id_are_all_found(spark, scratch):
     found = archive_pages(spark, pages.coalesce(1), scratch + "/a", "2026-01-01T00:00:00Z")
     assert {(r.page_id, r.payload.decode()): r["count"] for r in found.groupBy("page_id", "payload").count().collect()} == {
         (i, f"page {i}"): n for i, n in counts.items()}
+
+
+def test_scores_beyond_exact_floats_keep_their_order():
+    from partylink.llm.norm_search import search_block
+
+    vectors = np.array([[2.0**27, 1.0], [2.0**27, 2.0], [2.0**27, 3.0], [0.0, 0.0]])
+    ids, scores = search_block(np.array([[2.0**27, 1.0]]), vectors, np.arange(4), 3)
+    assert ids.tolist() == [[2, 1, 0]] and scores[0, 0] == 2**54 + 3

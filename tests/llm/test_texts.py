@@ -153,3 +153,68 @@ def test_quality_learns_and_keeps_every_row(spark):
     assert sum(rows[i].kept == (i % 3 != 0) for i in range(1, 300, 2)) >= 148
     assert judge_quality(docs, labels.limit(0)).where(F.col("score").isNull()).count() == 0
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_long_runs_of_letters_count_every_segmentation():
+    import math
+    import os
+
+    import numpy as np
+
+    from partylink.llm.language_id import UNKNOWN, PieceLattice
+    from partylink.llm.piece_counts import MARK
+
+    lattice = PieceLattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    number = {p: i for i, p in enumerate(lattice.pieces)}
+    weights = lattice.start[:, None]
+    word = "".join("donaudampfschiff"[i * i % 16] for i in range(100))
+    marked, ways = MARK + word, [1.0]
+    for end in range(1, len(marked) + 1):
+        # Scaled by 1000 a character, so that nothing falls below what a float can hold.
+        ways.append(sum(ways[start] * 1000.0 ** (end - start) * max(
+            weights[number.get(marked[start:end], -1), 0], UNKNOWN if end - start == 1 else 0) for start in range(end)))
+    want = math.log(ways[-1]) - len(marked) * math.log(1000)
+    assert np.allclose(lattice.long_likelihood(word, weights), want)
+    short, long = lattice.expected_counts({word[:20]: 2}), np.zeros(len(lattice.pieces) + 1)
+    lattice.add_long(word[:20], 2, long)
+    assert np.allclose(short, long[:-1])
+
+
+def test_remembered_words_outlive_others_and_long_ones_go():
+    from partylink.llm.texts import Remembered
+
+    known = Remembered(most=10)
+    for i in range(20):
+        words = {"often", "x" * 1000, *(f"{i}-{j}" for j in range(5))}
+        new = known.unknown(words)
+        assert ("often" in new) == (i == 0) and "x" * 1000 in new
+        known.update(dict.fromkeys(new, i))
+        assert all(w in known for w in words)
+    assert len(known) + len(known.older) < 30
+
+
+def test_long_documents_with_one_id_fill_sequences_of_their_own(spark):
+    from partylink.llm.packing import pack_documents
+
+    docs = spark.createDataFrame([(1, 40), (1, 40), (None, 25), (None, 25)], "doc_id long, size long")
+    packed = pack_documents(docs, F.col("size"), lengths=(5, 10)).collect()
+    assert sum(r.length for r in packed) == 130
+    for name in {r.sequence_id for r in packed}:
+        parts = sorted((r.position, r.length) for r in packed if r.sequence_id == name)
+        assert all(a + n <= b for (a, n), (b, _) in zip(parts, parts[1:]))
+
+
+def test_a_documents_own_label_does_not_count_for_it(spark):
+    from partylink.llm.site_quality import judge_quality
+
+    # Made up for the test: equal texts, so only the record of the site tells them apart.
+    docs = spark.createDataFrame([(i, "same words", f"s{i // 2}", "en") for i in range(60)],
+                                 "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    flipped = labels.withColumn("quality", F.when(F.col("doc_id") == 4, 0).otherwise(F.col("quality")))
+
+    def of_own_site(known):
+        found = judge_quality(docs, known, row=F.struct("doc_id")).where("row.doc_id = 4").first()
+        return found.site_score - found.evidence
+
+    assert abs(of_own_site(labels) - of_own_site(flipped)) < 0.03
