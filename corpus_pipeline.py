@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partylink.llm.language_id import fitting_texts, identify_languages, learn_languages
+from partylink.llm.language_id import identify_languages, learn_languages, with_known
 from partylink.llm.near_duplicates import near_duplicates
 from partylink.llm.packing import pack_documents, text_bytes
 from partylink.llm.site_quality import judge_quality
@@ -24,8 +24,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, those in no known language and those whose language stays unclear."""
     folder = work_folder(spark, "known_languages")
-    identify_languages(docs, learn_languages(docs)).write.parquet(folder)
-    return fitting_texts(spark.read.parquet(folder)).where(F.col("score") >= LEAST_CERTAIN).select("row.*")
+    # A judgement depends on the text alone, so it's written with the text's hash and not with another copy of the document.
+    text = {"a": F.xxhash64("text"), "b": F.xxhash64("text", F.lit(1))}
+    found = identify_languages(docs, learn_languages(docs), row=F.struct("lang", *[c.alias(k) for k, c in text.items()]))
+    found.write.parquet(folder)
+    judged = with_known(spark.read.parquet(folder))
+    rejected = judged.where(~F.col("known") | (F.col("score") < LEAST_CERTAIN)).select("row.a", "row.b").distinct()
+    return docs.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in text.items()]).join(
+        rejected, ["a", "b"], "left_anti").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
