@@ -98,9 +98,15 @@ def tiles(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[slice, slice, np.
             yield *part, exact_products(left, right, primes, *part)
 
 
-def gathered(found: list[tuple], names: list[str]) -> pa.Table:
+def gathered(found: list[tuple], names: list[str], k: int) -> pa.Table:
+    """The ``k`` best of all tiles for each group; the last two columns are id and score, those before name the group."""
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * len(names)
-    return pa.table([pa.array(c, pa.int64()) for c in columns], names)
+    *group, ids, scores = columns
+    order = np.lexsort((ids, ~scores, *group))
+    columns = [c[order] for c in columns]
+    first = np.insert(np.any([c[1:] != c[:-1] for c in columns[:-2]], axis=0), 0, True)[:len(order)]
+    place = np.arange(len(order)) - np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
+    return pa.table([pa.array(c[place < k], pa.int64()) for c in columns], names)
 
 
 def usable_rows(vectors: DataFrame, scale: float, id_col: str, vector_col: str, label_col: str) -> DataFrame:
@@ -153,14 +159,14 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     def near(a: pa.Table, b: pa.Table) -> pa.Table:
         names, found = ["anchor_id", "positive_id", "positive_score"], []
         if not len(a) or not len(b):
-            return gathered(found, names)
+            return gathered(found, names, positives)
         own, ids = a.column("id").to_numpy(), b.column("id").to_numpy()
         label, labels = a.column("label").to_numpy(), b.column("label").to_numpy()
         for i, j, scores in tiles(a, b):
             fits = (label[i, None] == labels[None, j]) & (own[i, None] != ids[None, j])
             row, column = best_in_rows(scores, fits, ids[j], positives)
             found.append((own[i][row], ids[j][column], scores[row, column]))
-        return gathered(found, names)
+        return gathered(found, names, positives)
 
     best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     chosen = (
@@ -174,7 +180,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         names = ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"]
         found = []
         if not len(a) or not len(b):
-            return gathered(found, names)
+            return gathered(found, names, negatives)
         own, ids = a.column("id").to_numpy(), b.column("id").to_numpy()
         label, labels = a.column("label").to_numpy(), b.column("label").to_numpy()
         # One line per anchor and place among its positives; a missing one has an empty window.
@@ -191,7 +197,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
                 fits = other & (scores >= low[i, place, None]) & (scores <= high[i, place, None])
                 row, column = best_in_rows(scores, fits, ids[j], negatives)
                 found.append((own[i][row], *mates[i][row, place].T, ids[j][column], scores[row, column]))
-        return gathered(found, names)
+        return gathered(found, names, negatives)
 
     found = meet(anchors.join(chosen, "id"), far, "anchor_id bigint, positive_id bigint, positive_score bigint, "
                                                   "negative_id bigint, negative_score bigint")
