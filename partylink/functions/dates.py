@@ -49,16 +49,16 @@ def left_interval(dob: Column | str) -> Column:
     """
     s = col_of(dob)
     day = F.when(
-        s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+        s.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
         _iso_date(F.substring(s, 7, 4), F.substring(s, 4, 2), F.substring(s, 1, 2)),
     )
-    after_first = F.regexp_extract(s, r"^[^/]*/(.*)$", 1)
+    after_first = F.regexp_extract(s, r"(?s)^[^/]*/(.*)\z", 1)
     month = F.when(
-        after_first.rlike(r"^[0-9]{2}/[0-9]{4}$"),
+        after_first.rlike(r"^[0-9]{2}/[0-9]{4}\z"),
         _iso_date(F.substring(after_first, 4, 4), F.substring(after_first, 1, 2), F.lit("01")),
     )
-    after_second = F.regexp_extract(s, r"^[^/]*/[^/]*/(.*)$", 1)
-    year = F.when(after_second.rlike(r"^[0-9]{4}$"), _iso_date(after_second, F.lit("01"), F.lit("01")))
+    after_second = F.regexp_extract(s, r"(?s)^[^/]*/[^/]*/(.*)\z", 1)
+    year = F.when(after_second.rlike(r"^[0-9]{4}\z"), _iso_date(after_second, F.lit("01"), F.lit("01")))
     return (
         F.when(day.isNotNull(), _interval(day, day))
         .when(month.isNotNull(), _interval(month, F.last_day(month)))
@@ -67,9 +67,9 @@ def left_interval(dob: Column | str) -> Column:
     )
 
 
-_DAY = r"^[0-9]{2} [a-z]{3} [0-9]{4}$"
-_MONTH = r"^[a-z]{3} [0-9]{4}$"
-_YEAR = r"([0-9]{4})$"
+_DAY = r"^[0-9]{2} [a-z]{3} [0-9]{4}\z"
+_MONTH = r"^[a-z]{3} [0-9]{4}\z"
+_YEAR = r"([0-9]{4})\z"
 
 
 def _parse_part(part: Column) -> Column:

@@ -28,6 +28,8 @@ from partylink.session import work_folder
 DEFAULT_THRESHOLD = 2
 # Names of one side per key above which a key is split over several tasks.
 DEFAULT_HOT_KEY_ROWS = 20000
+# One name in so many is looked at to find those keys.
+SAMPLED = 16
 
 
 def shuffle_width(spark) -> int:
@@ -111,28 +113,32 @@ KEY = ["L", "i", "seg"]
 CELL = ["grid_row", "grid_col"]
 
 
-def _hot_keys(rkeys: DataFrame, probes: DataFrame | None, hot_key_rows: int, width: int) -> DataFrame:
-    """Keys held by more than ``hot_key_rows`` names of a side, with the size of their grid.
+def _hot_keys(right: DataFrame, left: DataFrame | None, keys, probes, hot_key_rows: int, width: int) -> DataFrame | None:
+    """Keys held by more than about ``hot_key_rows`` names of a side, with the size of their grid, or None.
 
-    A key has ``ceil(probes / hot_key_rows)`` grid rows and
-    ``ceil(right names / hot_key_rows)`` columns; without ``probes`` one row.
-    The table has at most ``keys / hot_key_rows`` keys, each repeated for
-    ``width`` slots.  It is written, so that Spark knows its true size and
-    broadcasts it only below the session's limit.
+    ``keys`` and ``probes`` make the keys of a side's names (column ``n``).
+    They are counted on one name in ``SAMPLED``: the table decides only how
+    work is split, never which pairs are compared.  A key has
+    ``probes / hot_key_rows`` grid rows and ``right names / hot_key_rows``
+    columns, rounded up; without ``left`` one row.  The table is written, so
+    that Spark knows its true size and broadcasts it only below the session's
+    limit.
     """
-    both = rkeys.select(*KEY, F.lit(0).alias("lefts"), F.lit(1).alias("rights"))
-    if probes is not None:
-        both = both.unionByName(probes.select(*KEY, F.lit(1).alias("lefts"), F.lit(0).alias("rights")))
-    size = lambda c: F.greatest(F.ceil(F.col(c) / hot_key_rows), F.lit(1)).cast("int")
+    sampled = F.pmod(F.xxhash64("n", F.lit(2)), F.lit(SAMPLED)) == 0
+    both = keys(right.where(sampled).distinct()).select(*KEY, F.lit(0).alias("lefts"), F.lit(1).alias("rights"))
+    if left is not None:
+        both = both.unionByName(probes(left.where(sampled).distinct()).select(*KEY, F.lit(1).alias("lefts"), F.lit(0).alias("rights")))
+    size = lambda c: F.greatest(F.ceil(F.col(c) * SAMPLED / hot_key_rows), F.lit(1)).cast("int")
     hot = (
         both.groupBy(*KEY).agg(F.sum("lefts").alias("lefts"), F.sum("rights").alias("rights"))
-        .where(F.greatest("lefts", "rights") > hot_key_rows)
+        .where(F.greatest("lefts", "rights") * SAMPLED > hot_key_rows)
         .select(*KEY, size("lefts").alias("grid_rows"), size("rights").alias("grid_cols"),
                 F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("slot"))
     )
-    folder = work_folder(rkeys.sparkSession, "hot_keys")
+    folder = work_folder(right.sparkSession, "hot_keys")
     hot.write.parquet(folder)
-    return rkeys.sparkSession.read.schema(hot.schema).parquet(folder)
+    hot = right.sparkSession.read.schema(hot.schema).parquet(folder)
+    return None if hot.isEmpty() else hot
 
 
 def _place(keys: DataFrame, hot: DataFrame | None, width: int, own: str, other: str) -> DataFrame:
@@ -166,36 +172,35 @@ class SegmentIndex:
     Building it once and persisting it lets a stream of small name sets
     (new list entries, say) be matched against a large static list without
     recomputing the large side's keys for every micro-batch.  Where the
-    probing keys are known beforehand, ``probes`` lets the index split keys
-    that many of them share.
+    probing names are known beforehand, ``known`` (column ``n``) lets the index
+    split keys that many of them share.
     """
 
     def __init__(self, names: DataFrame, col: str = "name", threshold: int = DEFAULT_THRESHOLD,
                  hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, width: int | None = None,
-                 probes: DataFrame | None = None):
-        self.threshold = threshold
+                 known: DataFrame | None = None, exact: bool = True, self_join: bool = False):
+        self.threshold, self.exact, self.self_join = threshold, exact, self_join
         self.width = width or shuffle_width(names.sparkSession)
-        keys = right_segment_keys(_distinct_names(names, col, self.width), "n", threshold)
-        self.hot = _hot_keys(keys, probes, hot_key_rows, self.width) if hot_key_rows else None
-        keys = _place(keys, self.hot, self.width, "grid_col", "grid_row")
+        all_names = names.select(F.col(col).alias("n")).where(F.col("n").isNotNull())
+        segments = lambda found: right_segment_keys(found, "n", threshold)
+        self.hot = _hot_keys(all_names, known, segments, self.probe_keys, hot_key_rows, self.width) if hot_key_rows else None
+        keys = _place(segments(_distinct_names(all_names, "n", self.width)), self.hot, self.width, "grid_col", "grid_row")
         self.keys = keys.withColumnRenamed("name", "right_name").repartition(self.width, *KEY, *CELL)
 
+    def probe_keys(self, names: DataFrame) -> DataFrame:
+        return left_probe_keys(names, "n", self.threshold, self.exact, shorter_only=self.self_join)
+
     def persist(self) -> SegmentIndex:
         self.keys = self.keys.persist()
         return self
 
-    def probe(self, names: DataFrame, col: str = "name", exact: bool = True,
-              self_join: bool = False) -> DataFrame:
+    def probe(self, names: DataFrame, col: str = "name") -> DataFrame:
         """Pairs ``left_name, right_name, distance`` of probing names against the index."""
-        names = _distinct_names(names, col, self.width)
-        return self.match(left_probe_keys(names, "n", self.threshold, exact, shorter_only=self_join), self_join)
-
-    def match(self, probes: DataFrame, self_join: bool = False) -> DataFrame:
-        """Pairs ``left_name, right_name, distance`` of the names behind these probe keys."""
+        probes = self.probe_keys(_distinct_names(names, col, self.width))
         lkeys = _place(probes, self.hot, self.width, "grid_row", "grid_col")
         lkeys = lkeys.withColumnRenamed("name", "left_name").repartition(self.width, *KEY, *CELL)
         pairs = lkeys.join(self.keys, KEY + CELL).select("left_name", "right_name")
-        if self_join:
+        if self.self_join:
             # Each unordered pair is probed from its shorter name; names of
             # equal length meet twice, so keep one orientation of those.
             same = F.length("left_name") == F.length("right_name")
@@ -205,7 +210,7 @@ class SegmentIndex:
             .where(F.col("distance") >= 0)
             .distinct()
         )
-        if self_join:
+        if self.self_join:
             swapped = pairs.where(F.col("left_name") != F.col("right_name")).select(
                 F.col("right_name").alias("left_name"), F.col("left_name").alias("right_name"), "distance")
             pairs = pairs.unionByName(swapped)
@@ -237,6 +242,6 @@ def edit_distance_pairs(
     count is kept by adaptive execution, and both sides share it, so the
     join reads them without another exchange.
     """
-    names = _distinct_names(left, left_col, shuffle_width(left.sparkSession))
-    probes = left_probe_keys(names, "n", threshold, exact, shorter_only=self_join)
-    return SegmentIndex(right, right_col, threshold, hot_key_rows, probes=probes).match(probes, self_join)
+    known = left.select(F.col(left_col).alias("n")).where(F.col("n").isNotNull())
+    index = SegmentIndex(right, right_col, threshold, hot_key_rows, known=known, exact=exact, self_join=self_join)
+    return index.probe(known, "n")

@@ -103,3 +103,13 @@ def test_true_overlap_passes_a_right_day_inside_a_left_year(spark):
     overlap = {r.k for r in df.where(compatible(None, None, true_overlap=True)).collect()}
     assert plain == {2}
     assert overlap == {1, 2}
+
+
+def test_text_after_a_date_is_refused(spark):
+    rows = [("05/06/1950\n", None), ("00/06/1950\n", None), ("05/06/1950", D(1950, 6, 5)), ("x\ny/06/1950", D(1950, 6, 1))]
+    left = with_left_interval(spark.createDataFrame(rows, "dob string, want date")).collect()
+    assert all(r.min_dob == r.want for r in left)
+    rows = [("05 jun 1950\n", None), ("jun 1950\n", None), ("1950\n", None), ("1950", D(1950, 1, 1)), ("1949 to 1950\n", D(1949, 1, 1))]
+    right = {r.dob: r for r in with_right_interval(spark.createDataFrame(rows, "dob string, want date")).collect()}
+    assert all(r.min_dob == r.want for r in right.values())
+    assert right["1949 to 1950\n"].max_dob == D(1949, 12, 31)

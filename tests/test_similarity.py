@@ -13,7 +13,6 @@ from partylink.operators.similarity import (
     SegmentIndex,
     _place,
     edit_distance_pairs,
-    left_probe_keys,
     probe_shapes,
 )
 
@@ -85,12 +84,11 @@ def test_no_task_gets_a_whole_hot_key(spark, many_left):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        probes = left_probe_keys(frames[0], "n", 2)
-        index = SegmentIndex(frames[1], "n", hot_key_rows=20, probes=probes)
-        placed = _place(probes, index.hot, index.width, "grid_row", "grid_col")
+        index = SegmentIndex(frames[1], "n", hot_key_rows=20, known=frames[0])
+        placed = _place(index.probe_keys(frames[0]), index.hot, index.width, "grid_row", "grid_col")
         for keys in (placed, index.keys):
             assert keys.groupBy(*KEY, *CELL).count().agg({"count": "max"}).first()[0] <= 60
-        got = {(r.left_name, r.right_name, r.distance) for r in index.match(probes).collect()}
+        got = {(r.left_name, r.right_name, r.distance) for r in index.probe(frames[0], "n").collect()}
         assert got == brute(left, right, 2)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
