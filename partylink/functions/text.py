@@ -36,3 +36,17 @@ def numeric_id(c: Column | str) -> Column:
 def split_tokens(c: Column | str, sep: str = ",") -> Column:
     """Split on a separator and remove outer spaces from each piece."""
     return F.transform(F.split(col_of(c), sep), lambda x: F.trim(x))
+
+
+# Letters, combining marks and digits of any script.
+_WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
+
+
+def words(c: Column | str) -> Column:
+    """Longest runs of letters, combining marks and digits; case, punctuation and white space don't matter."""
+    return F.regexp_extract_all(F.lower(col_of(c)), F.lit(f"[{_WORD_CHARACTERS}]+"), F.lit(0))
+
+
+def bare(c: Column | str) -> Column:
+    """Only the letters, combining marks and digits of a text in lower case, or null if it has none."""
+    return F.nullif(F.regexp_replace(F.lower(col_of(c)), f"[^{_WORD_CHARACTERS}]+", ""), F.lit(""))

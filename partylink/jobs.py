@@ -16,7 +16,7 @@ from partylink.operators import expand
 from partylink.functions.text import numeric_id
 from partylink.operators.expand import LEFT, RIGHT, with_ids
 from partylink.plans import dates as date_plans
-from partylink.plans import duplicates, reports, reviews, updates
+from partylink.plans import duplicates, facts, field_changes, reports, reviews, updates, word_links
 from partylink.plans import organizations as orgs
 from partylink.plans import persons
 from partylink.sources import jsonl
@@ -94,6 +94,16 @@ def birth_date_format_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------- name matching
 
+def match_reordered_names(spark: SparkSession, root: str) -> DataFrame:
+    """Links between names that hold the same words in another order."""
+    return word_links.match_reordered_names(_left(spark, root), _right(spark, root))
+
+
+def match_by_rare_words(spark: SparkSession, root: str) -> DataFrame:
+    """Links between names that share their telling words."""
+    return word_links.match_by_rare_words(_left(spark, root), _right(spark, root))
+
+
 def name_pairs_within_two(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct left/right name pair within two edits, all record types."""
     from partylink.operators.similarity import edit_distance_pairs
@@ -168,7 +178,9 @@ def _person_dated_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_counts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.match_counts(_org_matches(spark, root), _person_matches(spark, root))
+    # A right party has a match if any of its candidates survives, so none need be ranked.
+    return reports.match_counts(_org_pairs(spark, root).select("ofac_id").distinct(),
+                                _person_dated_pairs(spark, root).select("ofac_id").distinct())
 
 
 def review_sample_by_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -240,6 +252,16 @@ def mutual_best_matches(spark: SparkSession, root: str) -> DataFrame:
         reports.tag(person_keep.select(*cols), reports.PERSONS))
 
 
+def match_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """What each side of a final match knows that the other lacks."""
+    return facts.match_enrichment(_org_matches(spark, root), _person_matches(spark, root), _left(spark, root), _right(spark, root))
+
+
+def nationality_term_links(spark: SparkSession, root: str) -> DataFrame:
+    """Which nationality words of the two lists stand for each other, learned from matched people."""
+    return facts.nationality_term_links(_person_matches(spark, root), _left(spark, root), _right(spark, root))
+
+
 def id_number_links(spark: SparkSession, root: str) -> DataFrame:
     return reports.id_number_links(expand.party_id_numbers(_left(spark, root)),
                                    expand.party_id_numbers(_right(spark, root)))
@@ -311,6 +333,14 @@ def lookup_reviewed_parties(spark: SparkSession, root: str) -> DataFrame:
     return reviews.lookup_reviewed_parties(_left(spark, root), _right(spark, root), _reviews(spark, root))
 
 
+def matches_after_review(spark: SparkSession, root: str) -> DataFrame:
+    """Final links of both jobs under analysts' verdicts."""
+    left, right = _left(spark, root), _right(spark, root)
+    return reviews.matches_after_review(
+        left, right, latest_review_verdicts(spark, root), orgs.with_scores(orgs.candidate_rows(left, right)),
+        persons.scored_matches(left, right))
+
+
 def match_precision_by_distance(spark: SparkSession, root: str) -> DataFrame:
     return reviews.match_precision_by_distance(_org_matches(spark, root), _person_matches(spark, root),
                                                latest_review_verdicts(spark, root))
@@ -347,6 +377,11 @@ def party_change_history(spark: SparkSession, root: str) -> DataFrame:
     return updates.party_change_history(_clean_updates(spark, root))
 
 
+def party_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The fields of a right-list party that each notice really changed."""
+    return field_changes.party_field_changes(read_table(spark, root, "right_parties"), _clean_updates(spark, root))
+
+
 def _current_records(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return updates.apply_updates(read_table(spark, root, "right_parties"), _clean_updates(spark, root), as_of)
 
