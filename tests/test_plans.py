@@ -1,13 +1,16 @@
 """Plan shape and output checks that hold for any data size."""
 
+import gzip
+import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from partylink import jobs
 from partylink.plans import organizations as orgs
-from partylink.plans.runs import run_matching_job
+from partylink.plans.runs import match_json_lists, run_matching_job, stored_lists
 from partylink.sources.tsv import read_tsv
 
 
@@ -32,20 +35,46 @@ def test_scan_prunes_columns(spark, root):
 
 def test_tsv_round_trip_and_rerun(spark, root, scratch):
     out = os.path.join(scratch, "org.tsv")
-    report = run_matching_job(spark, root, "organizations", out)
-    again = run_matching_job(spark, root, "organizations", out)
-    assert report.matches == again.matches > 0
+    report = run_matching_job(stored_lists(spark, root), "organizations", out)
+    again = run_matching_job(stored_lists(spark, root), "organizations", out)
+    assert report.matches.count() == again.matches.count() > 0
     assert again.folder != report.folder and os.path.isdir(report.folder)
     assert report.conflicts_by_right.count() == 0
     matches = jobs.match_organizations(spark, root)
     back = read_tsv(spark, out, matches.schema)
-    assert back.count() == report.matches
+    assert back.count() == report.matches.count()
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, matches.collect()), key=str)
     text = "".join(open(os.path.join(again.folder, f)).read()
                    for f in sorted(os.listdir(again.folder)) if f.endswith(".csv"))
     assert text.splitlines()[0].split("\t")[:2] == ["uk_id", "ofac_id"]
 
 
+def test_lists_as_delivered_give_the_same_matches(spark, root, scratch):
+    """Line and key order, escapes, left-out nulls, repeats, broken lines and the split into files change nothing."""
+    rng = random.Random(5)
+    for side in ("left", "right"):
+        os.makedirs(os.path.join(scratch, side))
+        files = [gzip.open(os.path.join(scratch, side, f"{i}.jsonl.gz"), "wt", encoding="utf-8") for i in range(3)]
+        records = [r.asDict(recursive=True) for r in spark.read.parquet(f"{root}/{side}_parties.parquet").collect()]
+        records += rng.sample(records, 50)
+        rng.shuffle(records)
+        for r in records:
+            fields = [(k, v) for k, v in r.items() if v is not None or rng.random() < 0.5]
+            rng.shuffle(fields)
+            rng.choice(files).write(json.dumps(dict(fields), ensure_ascii=rng.random() < 0.5) + "\n")
+        for f in files:
+            f.write('{"id": \n')
+            f.close()
+    out = os.path.join(scratch, "matches")
+    for _ in range(2):  # a rerun leaves one result for readers
+        got = match_json_lists(spark, os.path.join(scratch, "left"), os.path.join(scratch, "right"), out)
+    want = []
+    for job, matches in (("organizations", jobs.match_organizations(spark, root)), ("persons", jobs.match_persons(spark, root))):
+        want += [(job, r.uk_id, r.ofac_id, r.uk_name, r.ofac_name, r.name_distance) for r in matches.collect()]
+        assert read_tsv(spark, os.path.join(out, job), matches.schema).count() == matches.count()
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
 def test_same_output_under_any_partitioning(spark, root):
     left, right = jobs._left(spark, root), jobs._right(spark, root)
     a = sorted(map(tuple, orgs.match_organizations(left, right).collect()), key=str)

@@ -3,11 +3,14 @@
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partylink import jobs
 from partylink.plans import reviews as review_plans
 from partylink.plans import updates as update_plans
+from partylink.sources.keyed_table import KeyedTable
 from partylink.sources.schema import LIST_UPDATE
 from partylink.streaming import jobs as sj
 from partylink.streaming.common import stream_table
@@ -62,17 +65,41 @@ def test_review_counts_and_screening_match_batch(spark, root):
     assert rows(screened) == rows(batch)
 
 
-def test_incremental_current_list(spark, root, scratch):
-    sink, ckpt = os.path.join(scratch, "changes"), os.path.join(scratch, "ckpt")
-    stream = stream_table(spark, root, "list_updates")
-    sj.run_current_list_merge(stream, sink, ckpt).awaitTermination()
-    snapshot = spark.read.parquet(f"{root}/right_parties.parquet")
-    first = rows(sj.current_list(snapshot, spark.read.parquet(sink)).select("id", "type", "name", "updated_at"))
-    assert first == rows(jobs.current_right_list(spark, root))
-    # Applying the same notices again (a fresh checkpoint replays all of them) changes nothing.
-    sj.run_current_list_merge(stream, sink, os.path.join(scratch, "ckpt2")).awaitTermination()
-    again = rows(sj.current_list(snapshot, spark.read.parquet(sink)).select("id", "type", "name", "updated_at"))
-    assert again == first
+def test_current_list_is_merged_in_parts(spark, root, scratch):
+    paths = split_feed(spark, root, os.path.join(scratch, "parts"))
+    table = sj.current_list_table(spark, os.path.join(scratch, "list"), buckets=8)
+    assert table.read().count() == 0
+    assert table.merge(sj.snapshot_rows(spark.read.parquet(f"{root}/right_parties.parquet"))) == 8
+    # The parts arrive in another order than they were published.
+    for i in (2, 0, 1):
+        stream = spark.readStream.schema(LIST_UPDATE).parquet(paths[i])
+        sj.run_current_list_merge(stream, table, os.path.join(scratch, f"ckpt{i}")).awaitTermination()
+    listed = lambda: rows(sj.current_list(table).select("id", "type", "name", "updated_at"))
+    assert listed() == rows(jobs.current_right_list(spark, root))
+    # Notices that come again, or again in part, write no new version.
+    before = table.state()
+    feed = spark.readStream.schema(LIST_UPDATE).parquet(paths[0])
+    sj.run_current_list_merge(feed, table, os.path.join(scratch, "again")).awaitTermination()
+    assert table.state() == before
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, scratch):
+    schema = StructType.fromDDL("id bigint, version int, text string")
+    table = KeyedTable(spark, os.path.join(scratch, "table"), schema, "id", ["version"], buckets=16)
+    table.merge(spark.createDataFrame([(i, 1, "old") for i in range(200)], schema))
+    number, before = table.state()
+    assert table.merge(spark.createDataFrame([(7, 3, "new"), (7, 2, "late"), (8, 0, "older")], schema)) == 1
+    after = table.state()[1]
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert {r.id: r.text for r in table.read().collect()} == {i: "new" if i == 7 else "old" for i in range(200)}
+    # A merge that stopped before its commit leaves the table as it was, and can run again.
+    table._commit, commit = lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")), table._commit
+    change = spark.createDataFrame([(9, 2, "later")], schema)
+    with pytest.raises(RuntimeError):
+        table.merge(change)
+    assert table.read().where("text = 'later'").count() == 0
+    table._commit = commit
+    assert table.merge(change) == 1 and table.read().count() == 200
 
 
 def test_indexed_screening_equals_plain_candidate_path(spark, root):
