@@ -16,7 +16,7 @@ from partylink.operators import expand
 from partylink.functions.text import numeric_id
 from partylink.operators.expand import LEFT, RIGHT, with_ids
 from partylink.plans import dates as date_plans
-from partylink.plans import duplicates, facts, field_changes, reports, reviews, updates, word_links
+from partylink.plans import duplicates, facts, field_changes, missed, reports, reviews, updates, word_links
 from partylink.plans import organizations as orgs
 from partylink.plans import persons
 from partylink.sources import jsonl
@@ -252,6 +252,22 @@ def mutual_best_matches(spark: SparkSession, root: str) -> DataFrame:
         reports.tag(person_keep.select(*cols), reports.PERSONS))
 
 
+def one_to_one_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Links of both jobs in which no party of either list occurs twice."""
+    left, right = _left(spark, root), _right(spark, root)
+    return reports.one_to_one_assignment(orgs.with_scores(orgs.candidate_rows(left, right)), persons.scored_matches(left, right))
+
+
+def match_undated_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Links of people whom a missing birth date keeps from matching."""
+    return missed.match_undated_persons(_left(spark, root), _right(spark, root))
+
+
+def match_by_other_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Links of unmatched parties by identity numbers, addresses, or birth day and place."""
+    return missed.match_by_other_facts(_left(spark, root), _right(spark, root), _org_matches(spark, root), _person_matches(spark, root))
+
+
 def match_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """What each side of a final match knows that the other lacks."""
     return facts.match_enrichment(_org_matches(spark, root), _person_matches(spark, root), _left(spark, root), _right(spark, root))
@@ -341,6 +357,18 @@ def matches_after_review(spark: SparkSession, root: str) -> DataFrame:
         persons.scored_matches(left, right))
 
 
+def missed_match_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """The test that lost each pair which analysts confirmed but no job linked."""
+    matches = _org_matches(spark, root).select("uk_id", "ofac_id").unionByName(_person_matches(spark, root).select("uk_id", "ofac_id"))
+    return missed.missed_match_reasons(_left(spark, root), _right(spark, root), latest_review_verdicts(spark, root), matches)
+
+
+def outdated_review_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdicts on right-list records that have changed or gone since."""
+    return field_changes.outdated_review_verdicts(
+        read_table(spark, root, "right_parties"), _clean_updates(spark, root), latest_review_verdicts(spark, root))
+
+
 def match_precision_by_distance(spark: SparkSession, root: str) -> DataFrame:
     return reviews.match_precision_by_distance(_org_matches(spark, root), _person_matches(spark, root),
                                                latest_review_verdicts(spark, root))

@@ -1,4 +1,4 @@
-"""Which fields of a party's record a notice of the change feed really changes."""
+"""Which fields of a party's record the change feed really changes, and which verdicts that outdates."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from partylink.functions.text import norm
-from partylink.plans.updates import RECORD_FIELDS, REMOVE
+from partylink.plans.updates import RECORD_FIELDS, REMOVE, last_notices
 from partylink.sources.schema import PARTY_FIELDS
 
 # Notices of a party are put in order by stretches of this length, so none has to be sorted whole in one task.
@@ -76,3 +76,50 @@ def party_field_changes(snapshot: DataFrame, clean: DataFrame) -> DataFrame:
     changes = first.unionByName(later).where(F.col("change") != REMOVE)
     return changes.select("update_id", "party_id", "published_at", F.explode(differences("old", "record")).alias("d")).select(
         "update_id", "party_id", "published_at", "d.field", "d.added", "d.removed")
+
+
+def notice_before(moments: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add ``update_id``, the last notice about ``party_id`` published until ``at``, or null.
+
+    Moments and notices are put in order by days, as in :func:`with_previous`.
+    """
+    # At the same instant, a notice comes before the moments that it holds for.
+    events = moments.withColumn("notice", F.lit(None).cast(notices.schema["update_id"].dataType)).unionByName(
+        notices.select("party_id", F.col("published_at").alias("at"), F.col("update_id").alias("notice")), allowMissingColumns=True)
+    dealt = events.withColumns({"moment": F.col("notice").isNull(),
+                                "stretch": F.floor(F.unix_micros("at") / (STRETCH_SECONDS * 1_000_000))})
+    until_now = Window.partitionBy("party_id", "stretch").orderBy("at", "moment", "notice").rowsBetween(Window.unboundedPreceding, 0)
+    within = dealt.withColumn("latest", F.last("notice", ignorenulls=True).over(until_now)).where("moment")
+    last = dealt.groupBy("party_id", "stretch").agg(
+        F.max(F.when(~F.col("moment"), F.struct("at", "notice"))).alias("last"))
+    earlier = Window.partitionBy("party_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("party_id", "stretch", F.last("last.notice", ignorenulls=True).over(earlier).alias("carried"))
+    return within.join(carried, ["party_id", "stretch"]).select(
+        *moments.columns, F.coalesce("latest", "carried").alias("update_id"))
+
+
+def outdated_review_verdicts(snapshot: DataFrame, clean: DataFrame, latest: DataFrame) -> DataFrame:
+    """``left_id, right_id, verdict, reviewed_at, change, changed_fields``: verdicts on records that are no longer so.
+
+    A right party's record at the time of the verdict is compared with its
+    current one, field by field as in :func:`party_field_changes`.  ``change`` is
+    ``removed`` or ``amended``.  Changes that were undone, and parties that weren't
+    listed at the time, give no rows.
+    """
+    reviewed = latest.select("left_id", F.col("right_id").alias("party_id"), "verdict", F.col("reviewed_at").alias("at"))
+    about = clean.join(reviewed.select("party_id").distinct(), "party_id", "left_semi")
+    now = last_notices(about).select(F.col("id").alias("party_id"), F.col("change").alias("now_change"), F.col("record").alias("now"))
+    # Parties without any notice are as they were.
+    seen = notice_before(reviewed, about).join(now, "party_id")
+    listed = snapshot.dropDuplicates(["id"]).select(
+        F.col("id").alias("party_id"), F.lit("").alias("then_change"), F.struct(*RECORD_FIELDS).alias("then"))
+    noticed = about.select("update_id", F.col("change").alias("then_change"), F.col("record").alias("then"))
+    states = seen.where("update_id IS NULL").join(listed, "party_id").unionByName(
+        seen.where("update_id IS NOT NULL").join(noticed, "update_id")).where(F.col("then_change") != REMOVE)
+    removed = F.col("now_change") == REMOVE
+    fields = F.array_sort(F.transform(differences("then", "now"), lambda d: d["field"]))
+    return states.select(
+        "left_id", F.col("party_id").alias("right_id"), "verdict", F.col("at").alias("reviewed_at"),
+        F.when(removed, "removed").otherwise("amended").alias("change"),
+        F.when(removed, F.array().cast("array<string>")).otherwise(fields).alias("changed_fields"),
+    ).where((F.col("change") == "removed") | (F.array_size("changed_fields") > 0))

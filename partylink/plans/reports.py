@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partylink.functions.text import norm
+from partylink.operators.assignment import best_assignment
 from partylink.operators.conflicts import conflicts
 from partylink.operators.expand import ENTITY, INDIVIDUAL, address_entries, name_entries, of_type
 from partylink.operators.ranking import best_per_group, top_k_per_group
+from partylink.operators.similarity import DEFAULT_THRESHOLD
 
 ORGANIZATIONS = "organizations"
 PERSONS = "persons"
@@ -266,3 +268,24 @@ def hot_country_filter(parties: DataFrame, country: str) -> DataFrame:
     """Records with at least one address whose normalised country is ``country``."""
     target = country.strip(" ").lower()
     return parties.where(F.exists("addresses", lambda a: norm(a.getField("country")) == F.lit(target)))
+
+
+def one_to_one_assignment(org_scored: DataFrame, person_scored: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """``job, uk_id, ofac_id, name_distance, next_distance``: links that use no party of either list twice.
+
+    The inputs are the candidates that the jobs rank.  Together the links have the
+    largest margin below the limit of name distances and, among such choices, the
+    smallest ``next_distance``, the measure that each job looks at next: the
+    distance of countries or the gap between birth dates.
+    """
+    def pairs(job: str, scored: DataFrame, following: str) -> DataFrame:
+        known = scored.where("uk_id IS NOT NULL AND ofac_id IS NOT NULL").withColumnRenamed(following, "next_distance")
+        return tag(best_per_group(known, ["uk_id", "ofac_id"], ["name_distance", "next_distance"]), job)
+
+    found = pairs(ORGANIZATIONS, org_scored, "address_country_distance").unionByName(pairs(PERSONS, person_scored, "dob_distance"))
+    # The distances travel as gain and cost, so the candidates are made only once.
+    chosen = best_assignment(found.select(
+        F.col("job").alias("scope"), F.col("uk_id").alias("a"), F.col("ofac_id").alias("b"),
+        (threshold + 1 - F.col("name_distance")).alias("gain"), F.col("next_distance").alias("cost")))
+    return chosen.select(F.col("scope").alias("job"), F.col("a").alias("uk_id"), F.col("b").alias("ofac_id"),
+                         (threshold + 1 - F.col("gain")).alias("name_distance"), F.col("cost").alias("next_distance"))

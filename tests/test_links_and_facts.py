@@ -221,3 +221,149 @@ def test_field_changes_equal_a_replay(spark, small, read):
                 want.add((n.update_id, n.party_id, f, len(a - b), len(b - a)))
     got = [(r.update_id, r.party_id, r.field, r.added, r.removed) for r in read("party_field_changes")]
     assert len(got) == len(set(got)) and set(got) == want and want
+
+
+@pytest.fixture(scope="module")
+def spans(read):
+    """Birth-date intervals with both ends, by list and id."""
+    found = defaultdict(set)
+    for side in ("left", "right"):
+        for r in read(f"{side}_birth_date_intervals"):
+            if r.min_dob and r.max_dob:
+                found[side, r.id].add((r.min_dob, r.max_dob))
+    return found
+
+
+def test_one_to_one_assignment(read, passes):
+    links = read("one_to_one_assignment")
+    for side in ("uk_id", "ofac_id"):
+        assert len({(r.job, r[side]) for r in links}) == len(links)
+    weights = {}
+    for job, table in (("organizations", "organization_pair_scores"), ("persons", "person_pair_scores")):
+        for r in read(table):
+            if r.uk_id is not None and (job == "organizations" or passes(job, r.uk_id, r.ofac_id)):
+                key = job, r.uk_id, r.ofac_id
+                weights[key] = min(weights.get(key, 3), r.name_distance)
+    assert all(weights[r.job, r.uk_id, r.ofac_id] == r.name_distance for r in links)
+    # Pairs whose parties occur in no other pair are always chosen.
+    lefts, rights = Counter((j, a) for j, a, _ in weights), Counter((j, b) for j, _, b in weights)
+    alone = {k for k in weights if lefts[k[0], k[1]] == rights[k[0], k[2]] == 1}
+    assert alone and alone <= {(r.job, r.uk_id, r.ofac_id) for r in links}
+    # No pair is left whose two parties are both free.
+    used = {(r.job, "left", r.uk_id) for r in links} | {(r.job, "right", r.ofac_id) for r in links}
+    assert all((j, "left", a) in used or (j, "right", b) in used for j, a, b in weights)
+
+
+def test_undated_persons(read, spans):
+    matched, best = {r.ofac_id for r in read("match_persons")}, {}
+    for r in read("person_pair_scores"):
+        missing = [side for side, i in (("left", r.uk_id), ("right", r.ofac_id)) if not spans[side, i]]
+        if r.uk_id is not None and missing and r.ofac_id not in matched:
+            row = (r.name_distance, -r.place_of_birth_overlap, -r.nationality_overlap, r.uk_id, r.uk_name, r.ofac_name,
+                   "both" if len(missing) == 2 else missing[0])
+            best[r.ofac_id] = min(best.get(r.ofac_id, row), row)
+    want = {(left, i, a, b, d, -pob, -nat, side) for i, (d, pob, nat, left, a, b, side) in best.items()}
+    assert set(map(tuple, read("match_undated_persons"))) == want and want
+
+
+def test_reasons_of_missed_matches(spark, small, read, names, passes, spans):
+    kinds = {"left": {}, "right": {}}
+    for side, table in (("left", jobs._left), ("right", jobs._right)):
+        kinds[side] = {r.id: r.type for r in table(spark, small).select("id", "type").collect()}
+    linked = {(r.uk_id, r.ofac_id) for job in KINDS for r in read(f"match_{job}")}
+    want = set()
+    for r in read("latest_review_verdicts"):
+        a, b = r.left_id, r.right_id
+        if r.verdict != "match" or (a, b) in linked:
+            continue
+        near = None
+        job = {kind: job for job, kind in KINDS.items()}.get(kinds["left"].get(a))
+        if a not in kinds["left"] or b not in kinds["right"]:
+            reason = "unlisted"
+        elif job is None or kinds["right"][b] != KINDS[job]:
+            reason = "type"
+        elif not names["left", KINDS[job], a] or not names["right", KINDS[job], b]:
+            reason = "no_name"
+        else:
+            near = min(distance(x, y) for x in names["left", KINDS[job], a] for y in names["right", KINDS[job], b])
+            if near > 2:
+                reason = "name"
+            elif job == "persons" and not (spans["left", a] and spans["right", b]):
+                reason = "no_birth_date"
+            elif not passes(job, a, b):
+                reason = "birth_date" if job == "persons" else "country"
+            else:
+                reason = "outranked"
+        want.add((a, b, reason, near))
+    assert set(map(tuple, read("missed_match_reasons"))) == want and want
+
+
+def test_links_by_other_facts(spark, small, read, spans):
+    facts, parties = defaultdict(set), {}
+    for side, table in (("left", jobs._left), ("right", jobs._right)):
+        for r in table(spark, small).collect():
+            parties[side, r.id] = r
+            place = "".join(word_list(r.place_of_birth or ""))
+            if place and r.type == "Individual":
+                facts[side, r.id] |= {("birth", place, lo) for lo, hi in spans[side, r.id] if lo == hi}
+    for field, table, column in (("id_number", "party_id_numbers", "id_number_value"), ("address", "party_addresses", "address_value")):
+        for r in read(table):
+            fact = "".join(word_list(r[column] or ""))
+            if fact:
+                facts[r.list, r.id].add((field, fact))
+
+    def called(party):
+        found = [party.name, *(a.value for a in party.aliases or [] if a)]
+        return {n.strip(" ").lower() for n in found if n is not None}
+
+    holders = defaultdict(set)
+    for (side, i), known in facts.items():
+        for fact in known if side == "left" and i is not None else []:
+            holders[fact].add(i)
+    matched, want = {r.ofac_id for job in KINDS for r in read(f"match_{job}")}, set()
+    for (side, i), party in parties.items():
+        job = {kind: job for job, kind in KINDS.items()}.get(party.type)
+        if side == "left" or job is None or i in matched:
+            continue
+        options = []
+        for left in {x for fact in facts[side, i] for x in holders[fact]}:
+            if parties["left", left].type == party.type:
+                shared = sorted({f[0] for f in facts["left", left] & facts[side, i]})
+                near = min((distance(x, y) for x in called(parties["left", left]) for y in called(party)), default=None)
+                options.append((-len(shared), near is None, near or 0, left, tuple(shared), near))
+        if options:
+            *_, left, shared, near = min(options)
+            want.add((job, left, i, shared, near))
+    got = {(r.job, r.uk_id, r.ofac_id, tuple(r.shared), r.name_distance) for r in read("match_by_other_facts")}
+    assert got == want and want
+
+
+def test_outdated_verdicts_equal_a_replay(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from partylink.plans.field_changes import outdated_review_verdicts
+    from partylink.plans.updates import RECORD_FIELDS
+    from partylink.sources.schema import PARTY_FIELDS
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    record = StructType(PARTY_FIELDS)
+    # Made-up records: only name and place of birth are filled.
+    made = lambda name, place=None: tuple({"name": name, "place_of_birth": place}.get(f) for f in RECORD_FIELDS)
+    at = lambda day, hour=0: datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(days=day, hours=hour)
+    snapshot = spark.createDataFrame(
+        [(i, *made("Ada")) for i in (1, 2, 3, 5, 6, 6)], StructType([StructField("id", LongType()), *PARTY_FIELDS]))
+    notices = [
+        (10, 1, "amend", at(5), made(" ADA ", "Rome")), (11, 1, "amend", at(9), made("Eve", "rome")),
+        (12, 2, "remove", at(5), None), (13, 3, "amend", at(5), made("Bob")), (14, 3, "amend", at(5, 3), made("ada")),
+        (15, 4, "add", at(5), made("Cem")), (16, 4, "remove", at(8), None), (17, 5, "remove", at(2), None), (18, 5, "add", at(6), made("Ada", "")),
+    ]
+    schema = StructType([StructField("update_id", LongType()), StructField("party_id", LongType())]).add("change", "string").add(
+        "published_at", "timestamp").add("record", record)
+    verdicts = [
+        (100, 1, at(1)), (101, 1, at(5)), (102, 1, at(8)), (103, 1, at(9)), (100, 2, at(1)), (101, 2, at(6)), (100, 3, at(1)),
+        (101, 3, at(5, 1)), (100, 4, at(4)), (101, 4, at(7)), (102, 4, at(9)), (100, 5, at(1)), (101, 5, at(3)), (100, 6, at(1)), (100, 7, at(1))]
+    latest = spark.createDataFrame([(a, b, "match", t) for a, b, t in verdicts], "left_id long, right_id long, verdict string, reviewed_at timestamp")
+    got = outdated_review_verdicts(snapshot, spark.createDataFrame(notices, schema), latest).collect()
+    assert {(r.left_id, r.right_id, r.change, tuple(r.changed_fields)) for r in got} == {
+        (100, 1, "amended", ("name", "place_of_birth")), (101, 1, "amended", ("name",)), (102, 1, "amended", ("name",)),
+        (100, 2, "removed", ()), (101, 3, "amended", ("name",)), (101, 4, "removed", ()), (100, 5, "amended", ("place_of_birth",))}
