@@ -353,7 +353,8 @@ def with_known(found: DataFrame, lang: str = "row.lang") -> DataFrame:
     spread = F.greatest(F.col("fits")[1] - F.col("fits")[0], F.lit(LEAST_SPREAD))
     room = OUTLYING * spread * F.sqrt(F.greatest(F.col("usual_words") / F.col("words"), F.lit(1.0)))
     known = F.col("fit").isNotNull() & F.coalesce(F.col("fit") >= F.col("fits")[1] - room, F.lit(True))
-    return found.join(usual, F.col("lang_pred") == F.col("of"), "left").select(*found.columns, known.alias("known"))
+    # One row per learned language: far less than the model, which every task holds anyway.
+    return found.join(F.broadcast(usual), F.col("lang_pred") == F.col("of"), "left").select(*found.columns, known.alias("known"))
 
 
 def held_out(id_col: str = "doc_id") -> Column:
