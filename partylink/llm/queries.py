@@ -84,7 +84,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page written to a WARC archive, found through the capture index and read back."""
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    return archive_pages(spark, read(spark, root, "pages"), work_folder(spark, "warc"), date).drop("payload")
+    return archive_pages(read(spark, root, "pages"), work_folder(spark, "warc"), date, payloads=False).drop("payload")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:

@@ -31,6 +31,13 @@ from partylink.llm.url_filter import url_host
 
 BLOCK_LINES = 2_000
 COMPRESSION = 3
+# Compressed records that one task looks up and reads, and the stretch of a file that stays together.
+TASK_BYTES = 512 << 20
+STRETCH_BYTES = 8 << 20
+# Payloads returned in one batch; a longer one is returned alone.
+BATCH_BYTES = 32 << 20
+# Groups into which pages with one payload are dealt.
+SLOTS = 64
 END = b"\r\n"
 
 
@@ -88,11 +95,15 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
                         F.unhex(F.sha1(html.cast("binary"))).alias("digest"))
-    # Only ids and digests are grouped; a payload that a third of the pages share is one row per task here.
-    known = rows.select("page_id", "digest", F.octet_length("html").alias("bytes")).where(F.col("bytes") >= least_bytes)
-    first = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least")).where(
-        "least < refers_to").drop("least")
-    revisits = known.join(first, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    # Only ids and digests are grouped, by slots, so that pages which share one payload don't meet in one task.
+    known = rows.where(F.octet_length("html") >= least_bytes).select(
+        "page_id", "digest", F.pmod(F.xxhash64("page_id"), F.lit(SLOTS)).alias("slot"))
+    first = (known.groupBy("digest", "slot").agg(F.max("page_id").alias("most"), F.min("page_id").alias("least"))
+             .groupBy("digest").agg(F.max("most").alias("refers_to"), F.min("least").alias("least"),
+                                    F.collect_list("slot").alias("slots"))
+             .where("least < refers_to").select("digest", "refers_to", F.explode("slots").alias("slot")))
+    revisits = known.join(first, ["digest", "slot"]).where("page_id < refers_to").select(
+        "page_id", "digest", "refers_to").distinct()
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/archives")
 
@@ -210,6 +221,12 @@ class CaptureIndex:
                 yield file, int(at), int(size)
 
 
+def reading_tasks(spark: SparkSession, folder: str) -> int:
+    """Tasks that share the archives in ``folder``: by their bytes, and at least one for each core."""
+    stored = spark.read.parquet(f"{folder}/captures").agg(F.sum("size")).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, -(-stored // TASK_BYTES))
+
+
 def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
     """``page_id, file, offset, size`` of the records for each distinct ``key, page_id``."""
     files = sorted((tuple(r) for r in wanted.sparkSession.read.parquet(f"{folder}/index_files").select(
@@ -223,20 +240,27 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], t) for i, t in enumerate(
                 (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["page_id", "file", "offset", "size"])
 
-    return wanted.select("key", "page_id").distinct().repartitionByRange("key", "page_id").sortWithinPartitions(
+    tasks = reading_tasks(wanted.sparkSession, folder)
+    return wanted.select("key", "page_id").distinct().repartitionByRange(tasks, "key", "page_id").sortWithinPartitions(
         "key", "page_id").mapInArrow(run, "page_id bigint, file string, offset bigint, size bigint")
 
 
-def read_records(places: DataFrame, folder: str) -> DataFrame:
+def read_records(places: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Read records by range: ``page_id, payload_bytes, payload_digest, record_type, refers_to, payload``.
 
     The payload of a revisit is null; its size and digest are those of the payload that it revisits.
+    Without ``payloads`` all records are still read and checked, but that column is null.
     """
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], t) for i, t in enumerate(
+            (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()))],
+            ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         name, file = None, None
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for wanted, at, size in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "size"))):
                 if wanted != name:
                     name, file = wanted, store.open_input_file(f"{root}/{wanted}")
@@ -245,18 +269,23 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
                 revisit = fields["WARC-Type"] == "revisit"
                 if not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
                     raise ValueError(f"{name} is damaged at {at}")
+                kept = payload if payloads and not revisit else None
+                if rows and held + len(kept or b"") > BATCH_BYTES:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+                held += len(kept or b"")
                 rows.append((page_number(fields["WARC-Record-ID"]), int(http["Content-Length"]), digest, fields["WARC-Type"],
-                             page_number(fields["WARC-Refers-To"]) if revisit else None, None if revisit else payload))
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], t) for i, t in enumerate(
-                (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()))],
-                ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+                             page_number(fields["WARC-Refers-To"]) if revisit else None, kept))
+            yield batch_of(rows)
 
-    return places.repartition("file", F.floor(F.col("offset") / (64 << 20))).sortWithinPartitions("file", "offset").mapInArrow(
+    # The places are few bytes for much to read, so Spark would merge the partitions if their number weren't given.
+    tasks = reading_tasks(places.sparkSession, folder)
+    return places.repartition(tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES)).sortWithinPartitions("file", "offset").mapInArrow(
         run, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary")
 
 
-def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, date: str) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str, date: str, payloads: bool = True) -> DataFrame:
     """Write pages as WARC archives with an index, look every page up and read its record back."""
     write_index(write_archives(pages, folder, date), folder)
     wanted = pages.select(capture_key(F.col("url")).alias("key"), "page_id")
-    return read_records(find_captures(wanted, folder), folder)
+    return read_records(find_captures(wanted, folder), folder, payloads)

@@ -77,20 +77,31 @@ def test_archives_round_trip(spark, scratch):
     html = ["<p>é</p>", None, "", "<p>é</p>", "x" * 300_000, "\r\n\r\n", "<p>é</p>"]
     urls = ["http://a.b/x y", None, "", "http://a.b/x y", "http://é.com/\n", "http://b.a/", "odd"]
     pages = spark.createDataFrame([(i, u, h, "x", "y") for i, (u, h) in enumerate(zip(urls, html))], PAGES)
-    got = {r.page_id: r for r in archive_pages(spark, pages, scratch + "/a", "2026-01-01T00:00:00Z").collect()}
+    got = {r.page_id: r for r in archive_pages(pages, scratch + "/a", "2026-01-01T00:00:00Z").collect()}
     assert len(got) == len(html)
     for i, text in enumerate(html):
         last = max(j for j, other in enumerate(html) if (other or "") == (text or ""))
         assert (got[i].record_type, got[i].refers_to) == (("response", None) if i == last else ("revisit", last))
         assert got[i].payload_bytes == len((text or "").encode())
         assert got[last].payload == (text or "").encode() and got[i].payload_digest == got[last].payload_digest
-    assert archive_pages(spark, pages.limit(0), scratch + "/b", "2026-01-01T00:00:00Z").count() == 0
+    assert archive_pages(pages.limit(0), scratch + "/b", "2026-01-01T00:00:00Z").count() == 0
+
+
+def test_large_payloads_come_in_several_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr("partylink.llm.warc.BATCH_BYTES", 1_000)
+    sizes = [0, 400, 700, 5_000, 1, 2, 999, 1_000]
+    pages = spark.createDataFrame([(i, "http://a.b/", "x" * n, "x", "y") for i, n in enumerate(sizes)], PAGES)
+    found = archive_pages(pages, scratch + "/a", "2026-01-01T00:00:00Z")
+    assert {r.page_id: len(r.payload) for r in found.collect()} == dict(enumerate(sizes))
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    found = archive_pages(pages, scratch + "/b", "2026-01-01T00:00:00Z", payloads=False)
+    assert {(r.page_id, r.payload_bytes, r.payload) for r in found.collect()} == {(i, n, None) for i, n in enumerate(sizes)}
 
 
 def test_repeated_pages_and_pages_without_id_are_all_found(spark, scratch):
     counts = {1: 1_999, 2: 2, 3: 4_500, 4: 1, None: 3}
     pages = spark.createDataFrame([(i, "http://a.b/", f"page {i}", "x", "y") for i, n in counts.items() for _ in range(n)], PAGES)
-    found = archive_pages(spark, pages.coalesce(1), scratch + "/a", "2026-01-01T00:00:00Z")
+    found = archive_pages(pages.coalesce(1), scratch + "/a", "2026-01-01T00:00:00Z")
     assert {(r.page_id, r.payload.decode()): r["count"] for r in found.groupBy("page_id", "payload").count().collect()} == {
         (i, f"page {i}"): n for i, n in counts.items()}
 
