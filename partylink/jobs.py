@@ -464,11 +464,19 @@ def conflicts_after_dedup(spark: SparkSession, root: str) -> DataFrame:
                                          duplicate_groups(spark, root))
 
 
-def cross_list_clusters(spark: SparkSession, root: str) -> DataFrame:
+def _cluster_links(spark: SparkSession, root: str) -> DataFrame:
     matches = _org_matches(spark, root).select("uk_id", "ofac_id").unionByName(
         _person_matches(spark, root).select("uk_id", "ofac_id"))
-    return duplicates.cross_list_clusters(matches, left_list_duplicates(spark, root),
-                                          right_list_duplicates(spark, root))
+    return duplicates.cluster_links(matches, left_list_duplicates(spark, root), right_list_duplicates(spark, root))
+
+
+def cross_list_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return duplicates.cross_list_clusters(_cluster_links(spark, root))
+
+
+def cluster_bridges(spark: SparkSession, root: str) -> DataFrame:
+    """Matches and duplicates that alone hold a cluster of parties together: the likeliest false ones."""
+    return duplicates.cluster_bridges(_cluster_links(spark, root))
 
 
 def consolidated_party_records(spark: SparkSession, root: str) -> DataFrame:
