@@ -170,11 +170,7 @@ def _person_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def _person_dated_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ``uk_id, ofac_id`` of person candidates that pass the birth-date test."""
-    left, right = _left(spark, root), _right(spark, root)
-    return persons.date_pairs(
-        _person_pairs(spark, root), date_plans.left_birth_date_intervals(left),
-        date_plans.right_birth_date_intervals(right),
-    ).select("uk_id", "ofac_id").distinct()
+    return persons.dated_rows(_left(spark, root), _right(spark, root)).select("uk_id", "ofac_id").distinct()
 
 
 def match_counts(spark: SparkSession, root: str) -> DataFrame:

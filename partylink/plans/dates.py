@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partylink.functions.dates import date_test, with_left_interval, with_right_interval
@@ -33,19 +33,22 @@ def right_birth_date_intervals(right: DataFrame) -> DataFrame:
     )
 
 
-def compatible(left_dates: DataFrame, right_dates: DataFrame, true_overlap: bool = False):
-    """The person date test over joined ``uk_``/``ofac_`` interval columns.
+def spans_compatible(left: Column, right: Column, true_overlap: bool = False) -> Column:
+    """The person date test over two structs with ``min_dob, max_dob``.
 
     By default a left interval passes when one of its ends lies inside the
     right interval.  With ``true_overlap`` any overlap passes, so a right
     interval lying inside a left one (a day inside a year) also passes.
     """
     if true_overlap:
-        return (F.col("uk_min_dob") <= F.col("ofac_max_dob")) & (F.col("ofac_min_dob") <= F.col("uk_max_dob"))
-    return date_test(
-        F.struct(F.col("uk_min_dob").alias("min"), F.col("uk_max_dob").alias("max")),
-        F.struct(F.col("ofac_min_dob").alias("min"), F.col("ofac_max_dob").alias("max")),
-    )
+        return (left["min_dob"] <= right["max_dob"]) & (right["min_dob"] <= left["max_dob"])
+    return date_test(*(F.struct(x["min_dob"].alias("min"), x["max_dob"].alias("max")) for x in (left, right)))
+
+
+def compatible(left_dates: DataFrame, right_dates: DataFrame, true_overlap: bool = False) -> Column:
+    """The same test over joined ``uk_``/``ofac_`` interval columns."""
+    return spans_compatible(*(F.struct(F.col(f"{p}_min_dob").alias("min_dob"), F.col(f"{p}_max_dob").alias("max_dob"))
+                              for p in ("uk", "ofac")), true_overlap)
 
 
 def prefixed(dates: DataFrame, prefix: str) -> DataFrame:
