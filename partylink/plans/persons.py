@@ -95,8 +95,8 @@ def with_nationalities(rows: DataFrame) -> DataFrame:
 
 
 def with_dates(rows: DataFrame, dates: DataFrame, prefix: str) -> DataFrame:
-    """Add ``{prefix}_dates``, the person's distinct birth-date intervals; people without one go."""
-    known = dates.where(F.col("min_dob").isNotNull() | F.col("max_dob").isNotNull()).groupBy(F.col("id").alias(f"{prefix}_id")).agg(
+    """Add ``{prefix}_dates``, the person's distinct birth-date intervals; people without a reported date go."""
+    known = dates.groupBy(F.col("id").alias(f"{prefix}_id")).agg(
         F.collect_set(F.struct("dob", "min_dob", "max_dob")).alias(f"{prefix}_dates"))
     return rows.join(known, f"{prefix}_id")
 
