@@ -115,7 +115,7 @@ def test_approx_distinct_names_accuracy(spark, root):
             assert abs(r.distinct_names - r.exact) <= 50
 
 
-@pytest.mark.parametrize("job", ["organization_candidates", "match_organizations", "person_candidates", "match_persons", "match_counts", "right_list_duplicates", "matches_with_shared_id_numbers", "match_by_other_facts"])
+@pytest.mark.parametrize("job", ["organization_candidates", "match_organizations", "person_candidates", "match_persons", "match_counts", "right_list_duplicates", "matches_with_shared_id_numbers", "match_by_other_facts", "match_enrichment"])
 def test_expanded_rows_are_not_broadcast(spark, root, job):
     # These small files expand to more than their size tells, and a broadcast passes through the driver.
     assert "Broadcast" not in plan_text(getattr(jobs, job)(spark, root))
