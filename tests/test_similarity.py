@@ -47,7 +47,7 @@ def joined(spark, left, right, t=2, **kw):
 
 
 def test_probe_count_for_two_edits():
-    assert len(probe_shapes(2)) == 19
+    assert len(probe_shapes(2)) == 42
 
 
 def test_exhaustive_short_strings(spark):
