@@ -14,7 +14,9 @@ from partylink.operators.similarity import (
     _place,
     edit_distance_pairs,
     probe_shapes,
+    right_segment_keys,
 )
+from partylink.plans.organizations import NAME_TAIL
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -56,6 +58,19 @@ def test_exhaustive_short_strings(spark):
     assert joined(spark, words, words) == brute(words, words, 2)
 
 
+def test_long_last_segment_loses_no_pair(spark):
+    words = [""] + ["".join(p) for n in range(1, 6) for p in itertools.product("abc", repeat=n)]
+    assert joined(spark, words, words, tail=5) == brute(words, words, 2)
+    assert joined(spark, words, words, tail=5, self_join=True) == brute(words, words, 2)
+
+
+def test_common_last_words_make_no_key_of_their_own(spark):
+    names = spark.createDataFrame([(f"{a}{b}{a}{c} trading",) for a, b, c in itertools.product("bdfgklmnprst", "aeiou", "aeiou")], "n string")
+    largest = lambda tail: right_segment_keys(names, "n", 2, tail).groupBy(*KEY).count().agg({"count": "max"}).first()[0]
+    assert largest(1) == 300
+    assert largest(NAME_TAIL) == 60  # one of five letters before the common word is part of the key
+
+
 def test_edge_cases(spark):
     left = ["ana torvik", "milo brandt", "oren kask", "kora", "rené", "", "ab", None, "x", "a\tb", "zz"]
     right = ["ana torvik", "mila brand", "oren kaskade", "kiro", "rene", "q", "a b", None, "abcdef", "ba"]
