@@ -122,6 +122,12 @@ def test_self_join_returns_both_orientations(spark):
     assert joined(spark, odd, odd, self_join=True, hot_key_rows=1) == brute(odd, odd, 2)
 
 
+def test_self_join_compares_names_once(spark):
+    names = spark.createDataFrame([("ana torvik",), ("ana torvic",)], "name string")
+    pairs = edit_distance_pairs(names, names, self_join=True)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 1
+
+
 def test_approximate_returns_only_true_pairs(spark):
     words = [""] + ["".join(p) for n in range(1, 5) for p in itertools.product("ab", repeat=n)]
     exact = brute(words, words, 2)
