@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partylink.llm.language_id import identify_languages, learn_languages, with_known
 from partylink.llm.near_duplicates import near_duplicates
 from partylink.llm.packing import pack_documents, text_bytes
-from partylink.llm.site_quality import judge_quality
+from partylink.llm.site_quality import good_rows
 from partylink.session import work_folder
 
 # A text that no language explains better than this isn't kept.
@@ -18,7 +18,7 @@ LEAST_CERTAIN = 0.5
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return judge_quality(docs, labels).where("kept").select("row.*")
+    return good_rows(docs, labels)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
