@@ -119,3 +119,8 @@ def test_approx_distinct_names_accuracy(spark, root):
 def test_expanded_rows_are_not_broadcast(spark, root, job):
     # These small files expand to more than their size tells, and a broadcast passes through the driver.
     assert "Broadcast" not in plan_text(getattr(jobs, job)(spark, root))
+
+
+def test_parties_with_notices_are_not_broadcast(spark, root):
+    # Their number grows with the list, and each use of the current list would broadcast them once more.
+    assert "Broadcast" not in plan_text(jobs.matches_on_current_list(spark, root))
