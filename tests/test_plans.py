@@ -124,3 +124,7 @@ def test_expanded_rows_are_not_broadcast(spark, root, job):
 def test_parties_with_notices_are_not_broadcast(spark, root):
     # Their number grows with the list, and each use of the current list would broadcast them once more.
     assert "Broadcast" not in plan_text(jobs.matches_on_current_list(spark, root))
+
+
+def test_names_of_confirmed_parties_are_not_broadcast(spark, root):
+    assert "LeftOuter, BuildRight" not in plan_text(jobs.missed_match_reasons(spark, root))
